@@ -1,0 +1,20 @@
+"""Join helpers that choose a broadcast only for sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is measured, not assumed: one count over the (already reduced) side.
+    A larger side is returned as is, so the join shuffles both inputs and adaptive
+    execution splits skewed keys.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side
