@@ -1,0 +1,121 @@
+"""Per-item state for the streaming trailing count.
+
+Spark has no ``OVER`` window on streams, so each item keeps, in the state store:
+the views not yet emitted, and the number of views per second for the seconds a
+pending or future view can still look back on. A view at second ``s`` is final
+once the watermark has passed ``s + 1``: every later on-time view is then at a
+later second. Final views are emitted with the sum of counts over
+``[s - window, s]``; counts older than any view can still need are evicted, and
+an event-time timeout flushes and finally removes a quiet item's state.
+
+The state of one item is bounded by its views in ``window`` seconds plus the
+lateness bound, whatever the length of the stream.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+WINDOW_SECONDS = 60
+MICROS = 1_000_000
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("p_device_id", T.ArrayType(T.StringType())),
+    T.StructField("p_device_type", T.ArrayType(T.StringType())),
+    T.StructField("p_item_id", T.ArrayType(T.StringType())),
+    T.StructField("p_ts", T.ArrayType(T.LongType())),
+    T.StructField("p_user_ip", T.ArrayType(T.StringType())),
+    T.StructField("p_arrival", T.ArrayType(T.LongType())),
+    T.StructField("c_sec", T.ArrayType(T.LongType())),
+    T.StructField("c_n", T.ArrayType(T.LongType())),
+])
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("device_id", T.StringType()),
+    T.StructField("device_type", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("ts_us", T.LongType()),
+    T.StructField("user_ip", T.StringType()),
+    T.StructField("arrival_us", T.LongType()),
+    T.StructField("items_count", T.LongType()),
+])
+
+_PENDING = ("device_id", "device_type", "item_id", "ts_us", "user_ip", "arrival_us")
+
+
+def _empty_output() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series(dtype="object" if c in ("device_id", "device_type", "item_id",
+                                                                "user_ip") else "int64")
+                         for c in OUTPUT_SCHEMA.fieldNames()})
+
+
+def make_trailing_state_fn(window: int = WINDOW_SECONDS):
+    """The state function for ``applyInPandasWithState`` keyed by item."""
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            s = state.get
+            pending = pd.DataFrame({
+                "device_id": list(s[0] or []), "device_type": list(s[1] or []),
+                "item_id": list(s[2] or []), "ts_us": np.asarray(s[3] or [], dtype="int64"),
+                "user_ip": list(s[4] or []), "arrival_us": np.asarray(s[5] or [], dtype="int64")})
+            counts = dict(zip(s[6] or [], s[7] or []))
+        else:
+            pending = pd.DataFrame({c: pd.Series(dtype="object") for c in _PENDING})
+            counts = {}
+        fresh = [b[list(_PENDING)] for b in batches if len(b)]
+        if fresh:
+            new = pd.concat(fresh, ignore_index=True)
+            new_secs = np.floor_divide(new["ts_us"].to_numpy(dtype="int64"), MICROS)
+            for sec, n in zip(*np.unique(new_secs, return_counts=True)):
+                counts[int(sec)] = counts.get(int(sec), 0) + int(n)
+            pending = pd.concat([pending, new], ignore_index=True) if len(pending) else new
+
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_sec = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
+        secs = (np.floor_divide(pending["ts_us"].to_numpy(dtype="int64"), MICROS)
+                if len(pending) else np.array([], dtype="int64"))
+        ready = (secs + 1 <= wm_sec) if wm_sec is not None else np.zeros(len(secs), dtype=bool)
+
+        out = _empty_output()
+        if ready.any():
+            done = pending[ready].copy()
+            keys = np.array(sorted(counts), dtype="int64")
+            csum = np.cumsum(np.array([counts[k] for k in keys], dtype="int64"))
+            dsecs = secs[ready]
+            hi = np.searchsorted(keys, dsecs, side="right")
+            lo = np.searchsorted(keys, dsecs - window, side="left")
+            upper = np.where(hi > 0, csum[np.maximum(hi - 1, 0)], 0)
+            lower = np.where(lo > 0, csum[np.maximum(lo - 1, 0)], 0)
+            done["items_count"] = (upper - lower).astype("int64")
+            out = done[list(OUTPUT_SCHEMA.fieldNames())]
+            pending = pending[~ready].reset_index(drop=True)
+            secs = secs[~ready]
+
+        # Keep only the counts a pending or a future view can still look back on.
+        candidates = ([int(secs.min())] if len(secs) else []) + ([wm_sec] if wm_sec is not None else [])
+        floor = min(candidates) if candidates else None
+        if floor is not None:
+            counts = {k: v for k, v in counts.items() if k >= floor - window}
+
+        if len(pending) == 0 and (not counts or (wm_sec is not None
+                                                 and max(counts) + window + 1 <= wm_sec)):
+            state.remove()
+        else:
+            state.update((
+                pending["device_id"].tolist(), pending["device_type"].tolist(),
+                pending["item_id"].tolist(), [int(x) for x in pending["ts_us"]],
+                pending["user_ip"].tolist(), [int(x) for x in pending["arrival_us"]],
+                [int(k) for k in counts], [int(v) for v in counts.values()]))
+            wake = (int(secs.min()) + 1 if len(secs) else max(counts) + window + 1) * 1000
+            if wm_ms is None or wake > wm_ms:
+                state.setTimeoutTimestamp(wake)
+            else:
+                state.setTimeoutTimestamp(wm_ms + 1000)
+        yield out
+
+    return step
