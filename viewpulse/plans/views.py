@@ -458,3 +458,22 @@ def hot_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "alerts")
     append_table(alerts, path)
     return spark.read.parquet(path)
+
+
+def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bot probability for every address, from a model learnt on blocklisted addresses.
+
+    The model's held-out area under ROC is carried as a column so a run can be
+    judged from its output.
+    """
+    from pyspark.sql import functions as F
+    from viewpulse.operators import behaviour
+    labelled = behaviour.labelled_features(_views(spark, data_dir), blocklist_puts(spark, data_dir))
+    model, auc = behaviour.train_bot_classifier(labelled)
+    return behaviour.score_addresses(model, labelled).withColumn("heldout_auc", F.lit(auc))
+
+
+def ip_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses in behaviour clusters by rate, span, item spread and device mix."""
+    from viewpulse.operators import behaviour
+    return behaviour.behaviour_clusters(_views(spark, data_dir))
