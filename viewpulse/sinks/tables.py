@@ -8,10 +8,16 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet",
+                       one_file_per_folder: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     Re-running a batch rewrites its own folders and leaves every other folder alone.
+    With ``one_file_per_folder`` the rows are first shuffled by the partition
+    columns, so each folder is written by one task; use it only where a folder's
+    size is bounded (an envelope batch), never for one folder per micro-batch.
     """
+    if one_file_per_folder:
+        df = df.repartition(*partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewpulse.streaming import trailing_state
+
 from viewpulse.functions.columns import epoch_second
 from viewpulse.operators.activity import DEFAULT_MAX_RATE, is_bot_rate
 from viewpulse.operators.blocklist import KEY, BlocklistStore, first_block_times
@@ -251,6 +254,9 @@ def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_S
     seen, any later on-time view has ts >= A - late_after. Views without an item
     have count 0 and pass straight through; the rest go through the per-item state.
     """
+    # The state function is shipped by value, so executors need numpy and pandas
+    # but not this package.
+    cloudpickle.register_pickle_by_value(trailing_state)
     kept = views.withWatermark("arrival_ts", f"{late_after} seconds").where(on_time(late_after))
     no_item = kept.where(F.col("item_id").isNull()).select(
         *ALL_FIELDS, F.lit(0).cast("long").alias("items_count"))

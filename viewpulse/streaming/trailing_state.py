@@ -44,78 +44,79 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("items_count", T.LongType()),
 ])
 
-_PENDING = ("device_id", "device_type", "item_id", "ts_us", "user_ip", "arrival_us")
-
-
-def _empty_output() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype="object" if c in ("device_id", "device_type", "item_id",
-                                                                "user_ip") else "int64")
-                         for c in OUTPUT_SCHEMA.fieldNames()})
+_TEXT = ("device_id", "device_type", "item_id", "user_ip")
 
 
 def make_trailing_state_fn(window: int = WINDOW_SECONDS):
-    """The state function for ``applyInPandasWithState`` keyed by item."""
+    """The state function for ``applyInPandasWithState`` keyed by item.
+
+    Pending views are kept as plain column lists and the per-second counts as a
+    dict; a pandas frame is built only for the views emitted in this call.
+    """
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             s = state.get
-            pending = pd.DataFrame({
-                "device_id": list(s[0] or []), "device_type": list(s[1] or []),
-                "item_id": list(s[2] or []), "ts_us": np.asarray(s[3] or [], dtype="int64"),
-                "user_ip": list(s[4] or []), "arrival_us": np.asarray(s[5] or [], dtype="int64")})
+            cols = {"device_id": list(s[0] or []), "device_type": list(s[1] or []),
+                    "item_id": list(s[2] or []), "user_ip": list(s[4] or [])}
+            ts = list(s[3] or [])
+            arrival = list(s[5] or [])
             counts = dict(zip(s[6] or [], s[7] or []))
         else:
-            pending = pd.DataFrame({c: pd.Series(dtype="object") for c in _PENDING})
-            counts = {}
-        fresh = [b[list(_PENDING)] for b in batches if len(b)]
-        if fresh:
-            new = pd.concat(fresh, ignore_index=True)
-            new_secs = np.floor_divide(new["ts_us"].to_numpy(dtype="int64"), MICROS)
-            for sec, n in zip(*np.unique(new_secs, return_counts=True)):
-                counts[int(sec)] = counts.get(int(sec), 0) + int(n)
-            pending = pd.concat([pending, new], ignore_index=True) if len(pending) else new
+            cols = {c: [] for c in _TEXT}
+            ts, arrival, counts = [], [], {}
+        for b in batches:
+            if not len(b):
+                continue
+            for c in _TEXT:
+                cols[c].extend(b[c].tolist())
+            new_ts = b["ts_us"].to_numpy(dtype="int64")
+            ts.extend(new_ts.tolist())
+            arrival.extend(b["arrival_us"].tolist())
+            uniq, n = np.unique(np.floor_divide(new_ts, MICROS), return_counts=True)
+            for sec, k in zip(uniq.tolist(), n.tolist()):
+                counts[sec] = counts.get(sec, 0) + k
 
         wm_ms = state.getCurrentWatermarkMs()
         wm_sec = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
-        secs = (np.floor_divide(pending["ts_us"].to_numpy(dtype="int64"), MICROS)
-                if len(pending) else np.array([], dtype="int64"))
+        secs = np.floor_divide(np.asarray(ts, dtype="int64"), MICROS)
         ready = (secs + 1 <= wm_sec) if wm_sec is not None else np.zeros(len(secs), dtype=bool)
 
-        out = _empty_output()
         if ready.any():
-            done = pending[ready].copy()
             keys = np.array(sorted(counts), dtype="int64")
-            csum = np.cumsum(np.array([counts[k] for k in keys], dtype="int64"))
-            dsecs = secs[ready]
+            csum = np.cumsum(np.array([counts[k] for k in keys.tolist()], dtype="int64"))
+            idx = np.flatnonzero(ready)
+            dsecs = secs[idx]
             hi = np.searchsorted(keys, dsecs, side="right")
             lo = np.searchsorted(keys, dsecs - window, side="left")
             upper = np.where(hi > 0, csum[np.maximum(hi - 1, 0)], 0)
             lower = np.where(lo > 0, csum[np.maximum(lo - 1, 0)], 0)
-            done["items_count"] = (upper - lower).astype("int64")
-            out = done[list(OUTPUT_SCHEMA.fieldNames())]
-            pending = pending[~ready].reset_index(drop=True)
+            ts_arr = np.asarray(ts, dtype="int64")
+            arr_arr = np.asarray(arrival, dtype="int64")
+            pick = idx.tolist()
+            out = {c: [cols[c][i] for i in pick] for c in _TEXT}
+            out["ts_us"] = ts_arr[idx]
+            out["arrival_us"] = arr_arr[idx]
+            out["items_count"] = (upper - lower).astype("int64")
+            yield pd.DataFrame(out)[list(OUTPUT_SCHEMA.fieldNames())]
+            keep = np.flatnonzero(~ready).tolist()
+            cols = {c: [cols[c][i] for i in keep] for c in _TEXT}
+            ts = [ts[i] for i in keep]
+            arrival = [arrival[i] for i in keep]
             secs = secs[~ready]
 
         # Keep only the counts a pending or a future view can still look back on.
-        candidates = ([int(secs.min())] if len(secs) else []) + ([wm_sec] if wm_sec is not None else [])
-        floor = min(candidates) if candidates else None
-        if floor is not None:
-            counts = {k: v for k, v in counts.items() if k >= floor - window}
+        floors = ([int(secs.min())] if len(secs) else []) + ([wm_sec] if wm_sec is not None else [])
+        if floors:
+            cutoff = min(floors) - window
+            counts = {k: v for k, v in counts.items() if k >= cutoff}
 
-        if len(pending) == 0 and (not counts or (wm_sec is not None
-                                                 and max(counts) + window + 1 <= wm_sec)):
+        if not ts and (not counts or (wm_sec is not None and max(counts) + window + 1 <= wm_sec)):
             state.remove()
-        else:
-            state.update((
-                pending["device_id"].tolist(), pending["device_type"].tolist(),
-                pending["item_id"].tolist(), [int(x) for x in pending["ts_us"]],
-                pending["user_ip"].tolist(), [int(x) for x in pending["arrival_us"]],
-                [int(k) for k in counts], [int(v) for v in counts.values()]))
-            wake = (int(secs.min()) + 1 if len(secs) else max(counts) + window + 1) * 1000
-            if wm_ms is None or wake > wm_ms:
-                state.setTimeoutTimestamp(wake)
-            else:
-                state.setTimeoutTimestamp(wm_ms + 1000)
-        yield out
+            return
+        state.update((cols["device_id"], cols["device_type"], cols["item_id"], ts,
+                      cols["user_ip"], arrival, list(counts), list(counts.values())))
+        wake = (int(secs.min()) + 1 if len(secs) else max(counts) + window + 1) * 1000
+        state.setTimeoutTimestamp(wake if wm_ms is None or wake > wm_ms else wm_ms + 1000)
 
     return step
