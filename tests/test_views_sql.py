@@ -36,6 +36,9 @@ CASES = [
     (V.item_view_totals, V.ITEM_VIEW_TOTALS_SQL),
     (V.top_items_by_views, V.TOP_ITEMS_BY_VIEWS_SQL),
     (V.unknown_item_views, V.UNKNOWN_ITEM_VIEWS_SQL),
+    (V.views_by_normalized_device_type, V.VIEWS_BY_NORMALIZED_DEVICE_TYPE_SQL),
+    (V.unblocked_burst_senders, V.UNBLOCKED_BURST_SENDERS_SQL),
+    (V.blocked_views_by_arrival_hour, V.BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL),
 ]
 
 

@@ -111,3 +111,43 @@ def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
 def sample_view_events(views: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Each row kept independently with probability ``fraction``; reproducible for a seed."""
     return views.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def views_by_normalized_device_type(views: DataFrame) -> DataFrame:
+    """Views per device type with case and outer spaces folded, so variant spellings merge."""
+    from viewpulse.functions import strip_outer_space
+    return (views.groupBy(F.lower(strip_outer_space("device_type")).alias("device_type"))
+            .agg(F.count(F.lit(1)).alias("views"),
+                 F.countDistinct("device_type").alias("spellings")))
+
+
+def burst_senders(views: DataFrame, min_per_second: int = 3) -> DataFrame:
+    """Addresses with at least ``min_per_second`` views in some second, and their peak.
+
+    Rows are counted per (address, second) first; the peak is a max over those.
+    """
+    from viewpulse.functions import epoch_second
+    per_second = (views.where(F.col("user_ip").isNotNull() & F.col("ts").isNotNull())
+                  .groupBy("user_ip", epoch_second("ts").alias("sec"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return (per_second.groupBy("user_ip")
+            .agg(F.max("n").alias("peak_per_second"),
+                 F.count_if(F.col("n") >= min_per_second).alias("burst_seconds"))
+            .where(F.col("peak_per_second") >= min_per_second))
+
+
+def unblocked_burst_senders(views: DataFrame, puts: DataFrame, min_per_second: int = 3) -> DataFrame:
+    """Burst senders that have no blocklist entry: bots the blocklist misses."""
+    bursts = burst_senders(views, min_per_second)
+    keys = broadcast_if_small(blocked_keys(puts))
+    return bursts.join(keys, bursts["user_ip"] == keys[KEY], "left_anti")
+
+
+def blocked_views_by_arrival_hour(views: DataFrame, puts: DataFrame) -> DataFrame:
+    """Per hour of arrival: views, and views from addresses already blocked when they arrived."""
+    from viewpulse.operators.blocklist import first_block_times
+    since = broadcast_if_small(first_block_times(puts))
+    joined = views.join(since, views["user_ip"] == since[KEY], "left")
+    blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") <= F.col("arrival_ts"))
+    return (joined.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("views"), F.count_if(blocked).alias("blocked_views")))

@@ -477,3 +477,44 @@ def ip_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses in behaviour clusters by rate, span, item spread and device mix."""
     from viewpulse.operators import behaviour
     return behaviour.behaviour_clusters(_views(spark, data_dir))
+
+
+VIEWS_BY_NORMALIZED_DEVICE_TYPE_SQL = """
+SELECT lower(regexp_replace(device_type, '^\\s+|\\s+$', '', 'g')) AS device_type, count(*) AS views,
+       count(DISTINCT device_type) AS spellings
+FROM view_events GROUP BY 1
+"""
+
+
+def views_by_normalized_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per device type with variant spellings (case, outer spaces) merged."""
+    return reports.views_by_normalized_device_type(_views(spark, data_dir))
+
+
+UNBLOCKED_BURST_SENDERS_SQL = f"""
+WITH s AS (SELECT user_ip, {sec('ts')} AS sec, count(*) AS n FROM view_events
+           WHERE user_ip IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT user_ip, max(n) AS peak_per_second, count(*) FILTER (WHERE n >= 3) AS burst_seconds
+FROM s WHERE user_ip NOT IN (SELECT suspicious_ip FROM blocklist_puts WHERE suspicious_ip IS NOT NULL)
+GROUP BY user_ip HAVING max(n) >= 3
+"""
+
+
+def unblocked_burst_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses sending three or more views in one second that are not on the blocklist."""
+    return reports.unblocked_burst_senders(_views(spark, data_dir), blocklist_puts(spark, data_dir))
+
+
+BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL = f"""
+WITH s AS (SELECT suspicious_ip, min(put_ts) AS since FROM blocklist_puts
+           WHERE suspicious_ip IS NOT NULL GROUP BY 1)
+SELECT {trunc_utc('hour', 'arrival_ts')} AS hour, count(*) AS views,
+       count(*) FILTER (WHERE s.since <= v.arrival_ts) AS blocked_views
+FROM view_events v LEFT JOIN s ON s.suspicious_ip = v.user_ip GROUP BY 1
+"""
+
+
+def blocked_views_by_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour, views and those from addresses already blocked on arrival."""
+    return reports.blocked_views_by_arrival_hour(_views(spark, data_dir),
+                                                 blocklist_puts(spark, data_dir))
