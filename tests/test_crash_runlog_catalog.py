@@ -124,3 +124,24 @@ def test_outbound_records_decode_back(spark, request, which):
     rows = back.collect()
     assert Counter(tuple(r[c] for c in cols) for r in rows) == want
     assert all(r.PartitionKey == (r.user_ip if r.user_ip is not None else "none") for r in rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_read_windows1252_files(spark, request, which, tmp_path):
+    """Real windows-1252 files, written byte for byte from the records, read back by name."""
+    from pyspark.sql import functions as F
+    from viewpulse.sources.crash import read_windows1252_csv
+    data_dir = request.getfixturevalue(which)
+    header, want = _crash_truth(data_dir)
+    records = spark.read.parquet(f"{data_dir}/crash_csv.parquet")
+    out = str(tmp_path / "legacy")
+    # Each record's bytes as ISO-8859-1 text, written unquoted in that charset (with a
+    # separator that never occurs, so nothing is quoted): the same bytes.
+    (records.select("file_id", "row_no", F.decode("raw", "ISO-8859-1").alias("line"))
+     .repartition("file_id").sortWithinPartitions("file_id", "row_no").drop("row_no")
+     .write.option("quote", "").option("sep", "\u0001").option("encoding", "ISO-8859-1")
+     .partitionBy("file_id").csv(out))
+    got = read_windows1252_csv(spark, out)
+    assert got.columns[:len(header)] == header
+    rows = Counter(tuple(r[c] for c in header) for r in got.collect())
+    assert rows == Counter(want.values())

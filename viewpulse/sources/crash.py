@@ -28,3 +28,17 @@ def decoded_records(records: DataFrame, width: int) -> DataFrame:
     return (records.where(F.col("row_no") > 0)
             .select("file_id", "row_no",
                     csv_fields(decode_windows1252(F.col("raw")), width).alias("fields")))
+
+
+def read_windows1252_csv(spark, path: str, header: bool = True):
+    """CSV files in windows-1252 under ``path``, every column as text.
+
+    Spark's CSV reader decodes ISO-8859-1, which differs from windows-1252 only
+    in bytes 0x80-0x9F; each column is mapped afterwards with one ``translate``.
+    Quoting follows RFC 4180 and nothing is trimmed; empty fields are null.
+    """
+    from viewpulse.functions.csvtext import CP1252_HIGH_BYTES, CP1252_HIGH_CHARS, CSV_OPTIONS
+    raw = (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
+           .option("encoding", "ISO-8859-1").option("multiLine", "true").csv(path))
+    return raw.select(*[F.translate(F.col(f"`{c}`"), CP1252_HIGH_BYTES, CP1252_HIGH_CHARS).alias(c)
+                        for c in raw.columns])
