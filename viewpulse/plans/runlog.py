@@ -49,5 +49,5 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_LOG_APPEND_SQL = f"""
-SELECT sum(rows) AS row_count FROM ({RUN_LOG_VALIDATE_SQL}) WHERE ok
+SELECT CAST(coalesce(sum(rows), 0) AS BIGINT) AS row_count FROM ({RUN_LOG_VALIDATE_SQL}) WHERE ok
 """

@@ -14,3 +14,9 @@ def item_no(col: str) -> str:
 # Start of the UTC hour / minute / second of a timestamp, independent of the session zone.
 def trunc_utc(unit: str, col: str) -> str:
     return f"(date_trunc('{unit}', {col} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"
+
+
+# Timestamp results as naive UTC wall time, the form Spark rows take in a UTC session.
+def naive_utc(sql: str, *cols: str) -> str:
+    swaps = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}" for c in cols)
+    return f"SELECT * REPLACE ({swaps}) FROM ({sql})"

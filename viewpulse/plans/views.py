@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import activity, approx, blocklist, reports, trending
-from viewpulse.plans.sqlparts import item_no, sec, trunc_utc
+from viewpulse.plans.sqlparts import item_no, naive_utc, sec, trunc_utc
 from viewpulse.sources.tables import load_table, view_events, blocklist_puts
 
 BLOCKLIST_AS_OF = "2026-03-02 03:00:00+00:00"
@@ -50,13 +50,14 @@ def suspicious_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.suspicious_ips(_views(spark, data_dir))
 
 
-SUSPICIOUS_IPS_BY_HOUR_SQL = f"""
+_SUSPICIOUS_IPS_BY_HOUR_BODY = f"""
 SELECT * FROM (
   SELECT {trunc_utc('hour', 'ts')} AS hour, user_ip, count(item_id) AS number_of_events,
          max({sec('ts')}) - min({sec('ts')}) AS ts_diff
   FROM view_events WHERE ts IS NOT NULL GROUP BY 1, 2)
 WHERE ts_diff > 0 AND number_of_events / ts_diff > 1.0
 """
+SUSPICIOUS_IPS_BY_HOUR_SQL = naive_utc(_SUSPICIOUS_IPS_BY_HOUR_BODY, 'hour')
 
 
 def suspicious_ips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ b AS (SELECT n, CASE
         WHEN (CASE WHEN g + 1 >= 0 THEN n >= d * pow(10, g + 1) ELSE n * pow(10, -(g + 1)) >= d END) THEN g + 1
         WHEN (CASE WHEN g >= 0 THEN n >= d * pow(10, g) ELSE n * pow(10, -g) >= d END) THEN g
         ELSE g - 1 END AS bucket FROM r)
-SELECT bucket, count(*) AS addresses, sum(n) AS views FROM b GROUP BY bucket
+SELECT bucket, count(*) AS addresses, CAST(sum(n) AS BIGINT) AS views FROM b GROUP BY bucket
 """
 
 
@@ -96,7 +97,7 @@ def bot_share_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.bot_share_by_device_type(_views(spark, data_dir))
 
 
-HOURLY_BLOCK_REPLAY_SQL = f"""
+_HOURLY_BLOCK_REPLAY_BODY = f"""
 WITH v AS (SELECT *, {trunc_utc('hour', 'ts')} AS hour FROM view_events WHERE ts IS NOT NULL),
 p AS (SELECT user_ip, hour, count(item_id) AS n, min({sec('ts')}) AS lo, max({sec('ts')}) AS hi
       FROM v WHERE user_ip IS NOT NULL GROUP BY 1, 2),
@@ -109,6 +110,7 @@ SELECT hour, count(*) AS views,
        (SELECT count(*) FROM f WHERE f.first_flag = v.hour) AS newly_blocked
 FROM v LEFT JOIN f USING (user_ip) GROUP BY hour
 """
+HOURLY_BLOCK_REPLAY_SQL = naive_utc(_HOURLY_BLOCK_REPLAY_BODY, 'hour')
 
 
 def hourly_block_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +118,11 @@ def hourly_block_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_block_replay(_views(spark, data_dir))
 
 
-DROP_BLOCKLISTED_SQL = """
+_DROP_BLOCKLISTED_BODY = """
 SELECT device_id, device_type, item_id, ts, user_ip, arrival_ts FROM view_events v
 WHERE NOT EXISTS (SELECT 1 FROM blocklist_puts b WHERE b.suspicious_ip = v.user_ip)
 """
+DROP_BLOCKLISTED_SQL = naive_utc(_DROP_BLOCKLISTED_BODY, 'ts', 'arrival_ts')
 
 
 def drop_blocklisted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,20 +130,22 @@ def drop_blocklisted(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklist.drop_blocklisted(_views(spark, data_dir), blocklist_puts(spark, data_dir))
 
 
-BLOCKLIST_UPSERT_SQL = """
+_BLOCKLIST_UPSERT_BODY = """
 SELECT suspicious_ip, name, put_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY suspicious_ip
                                ORDER BY put_ts DESC, name DESC NULLS LAST) AS rn
   FROM blocklist_puts WHERE suspicious_ip IS NOT NULL) WHERE rn = 1
 """
+BLOCKLIST_UPSERT_SQL = naive_utc(_BLOCKLIST_UPSERT_BODY, 'put_ts')
 
-BLOCKLIST_AS_OF_SQL = f"""
+_BLOCKLIST_AS_OF_BODY = f"""
 SELECT suspicious_ip, name, put_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY suspicious_ip
                                ORDER BY put_ts DESC, name DESC NULLS LAST) AS rn
   FROM blocklist_puts WHERE suspicious_ip IS NOT NULL
     AND put_ts <= TIMESTAMPTZ '{BLOCKLIST_AS_OF}') WHERE rn = 1
 """
+BLOCKLIST_AS_OF_SQL = naive_utc(_BLOCKLIST_AS_OF_BODY, 'put_ts')
 
 
 def blocklist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +153,12 @@ def blocklist_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklist.blocklist_as_of(blocklist_puts(spark, data_dir), BLOCKLIST_AS_OF)
 
 
-BLOCKLIST_HISTORY_SQL = """
+_BLOCKLIST_HISTORY_BODY = """
 SELECT suspicious_ip, count(*) AS puts, min(put_ts) AS first_put_ts, max(put_ts) AS last_put_ts,
        count(DISTINCT name) AS names
 FROM blocklist_puts WHERE suspicious_ip IS NOT NULL GROUP BY suspicious_ip
 """
+BLOCKLIST_HISTORY_SQL = naive_utc(_BLOCKLIST_HISTORY_BODY, 'first_put_ts', 'last_put_ts')
 
 
 def blocklist_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +167,7 @@ def blocklist_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BLOCKLIST_LOOKUP_SQL = f"""
-WITH s AS ({BLOCKLIST_UPSERT_SQL})
+WITH s AS ({_BLOCKLIST_UPSERT_BODY})
 SELECT v.user_ip, s.suspicious_ip IS NOT NULL AS is_suspicious, s.name
 FROM (SELECT DISTINCT user_ip FROM view_events WHERE user_ip IS NOT NULL) v
 LEFT JOIN s ON s.suspicious_ip = v.user_ip
@@ -173,12 +179,13 @@ def blocklist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocklist.blocklist_lookup(_views(spark, data_dir), blocklist_puts(spark, data_dir))
 
 
-BLOCKED_VIEWS_BY_IP_SQL = """
+_BLOCKED_VIEWS_BY_IP_BODY = """
 SELECT user_ip, count(*) AS views, min(ts) AS first_ts, max(ts) AS last_ts
 FROM view_events
 WHERE user_ip IN (SELECT suspicious_ip FROM blocklist_puts WHERE suspicious_ip IS NOT NULL)
 GROUP BY user_ip
 """
+BLOCKED_VIEWS_BY_IP_SQL = naive_utc(_BLOCKED_VIEWS_BY_IP_BODY, 'first_ts', 'last_ts')
 
 
 def blocked_views_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +194,7 @@ def blocked_views_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_VIEWS_BY_DEVICE_TYPE_SQL = f"""
-SELECT device_type, count(*) AS views FROM ({DROP_BLOCKLISTED_SQL}) GROUP BY device_type
+SELECT device_type, count(*) AS views FROM ({_DROP_BLOCKLISTED_BODY}) GROUP BY device_type
 """
 
 
@@ -207,7 +214,8 @@ FROM ({source}) WHERE ts IS NOT NULL
 """
 
 
-TRAILING_ITEM_COUNTS_SQL = _trailing_sql("SELECT * FROM view_events")
+_TRAILING_ITEM_COUNTS_BODY = _trailing_sql("SELECT * FROM view_events")
+TRAILING_ITEM_COUNTS_SQL = naive_utc(_TRAILING_ITEM_COUNTS_BODY, 'ts', 'arrival_ts')
 
 
 def trailing_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +223,8 @@ def trailing_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.trailing_item_counts(_views(spark, data_dir))
 
 
-CLEAN_TRAILING_ITEM_COUNTS_SQL = _trailing_sql(DROP_BLOCKLISTED_SQL)
+_CLEAN_TRAILING_ITEM_COUNTS_BODY = _trailing_sql(_DROP_BLOCKLISTED_BODY)
+CLEAN_TRAILING_ITEM_COUNTS_SQL = naive_utc(_CLEAN_TRAILING_ITEM_COUNTS_BODY, 'ts', 'arrival_ts')
 
 
 def clean_trailing_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +233,7 @@ def clean_trailing_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.trailing_item_counts(kept)
 
 
-TRAILING_ITEM_COUNTS_ARRIVAL_ORDER_SQL = f"""
+_TRAILING_ITEM_COUNTS_ARRIVAL_ORDER_BODY = f"""
 SELECT device_id, device_type, item_id, ts, user_ip, arrival_ts,
        CASE WHEN item_id IS NULL THEN 0 ELSE
          coalesce(count(*) OVER (PARTITION BY item_id ORDER BY {sec('ts')}
@@ -233,6 +242,7 @@ SELECT device_id, device_type, item_id, ts, user_ip, arrival_ts,
                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS items_count
 FROM view_events WHERE ts IS NOT NULL
 """
+TRAILING_ITEM_COUNTS_ARRIVAL_ORDER_SQL = naive_utc(_TRAILING_ITEM_COUNTS_ARRIVAL_ORDER_BODY, 'ts', 'arrival_ts')
 
 
 def trailing_item_counts_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,17 +250,19 @@ def trailing_item_counts_arrival_order(spark: SparkSession, data_dir: str) -> Da
     return trending.trailing_item_counts_arrival_order(_views(spark, data_dir))
 
 
-HOT_ITEM_ALERTS_SQL = f"""
+_HOT_ITEM_ALERTS_BODY = f"""
 SELECT {item_no('item_id')} AS item_id, ts, CAST(items_count AS INTEGER) AS items_count,
        'Rate Alarm' AS subject, CAST({item_no('item_id')} AS VARCHAR) || ' has too many views' AS message
 FROM ({_trailing_sql("SELECT * FROM view_events WHERE item_id IS NOT NULL")})
 WHERE items_count > 1 AND {item_no('item_id')} IS NOT NULL
 """
+HOT_ITEM_ALERTS_SQL = naive_utc(_HOT_ITEM_ALERTS_BODY, 'ts')
 
-ITEM_COUNTS_ORDERED_SQL = f"""
+_ITEM_COUNTS_ORDERED_BODY = f"""
 SELECT {item_no('item_id')} AS item_id, ts, CAST(items_count AS INTEGER) AS items_count
-FROM ({TRAILING_ITEM_COUNTS_SQL}) WHERE item_id IS NOT NULL
+FROM ({_TRAILING_ITEM_COUNTS_BODY}) WHERE item_id IS NOT NULL
 """
+ITEM_COUNTS_ORDERED_SQL = naive_utc(_ITEM_COUNTS_ORDERED_BODY, 'ts')
 
 
 def item_counts_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,13 +270,14 @@ def item_counts_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.item_counts_ordered(_views(spark, data_dir))
 
 
-ITEM_PEAK_TRAILING_COUNT_SQL = f"""
-WITH t AS ({TRAILING_ITEM_COUNTS_SQL}),
+_ITEM_PEAK_TRAILING_COUNT_BODY = f"""
+WITH t AS ({_TRAILING_ITEM_COUNTS_BODY}),
 m AS (SELECT item_id, max(items_count) AS peak_count FROM t WHERE item_id IS NOT NULL GROUP BY 1)
 SELECT m.item_id, m.peak_count, to_timestamp(min({sec('t.ts')})) AS peak_second
 FROM m JOIN t ON t.item_id = m.item_id AND t.items_count = m.peak_count
 GROUP BY m.item_id, m.peak_count
 """
+ITEM_PEAK_TRAILING_COUNT_SQL = naive_utc(_ITEM_PEAK_TRAILING_COUNT_BODY, 'peak_second')
 
 
 def item_peak_trailing_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,11 +285,12 @@ def item_peak_trailing_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.item_peak_trailing_count(_views(spark, data_dir))
 
 
-ITEM_ALERT_SUMMARY_SQL = f"""
+_ITEM_ALERT_SUMMARY_BODY = f"""
 SELECT item_id, count(*) AS alerts, min(ts) AS first_ts, max(ts) AS last_ts,
        max(items_count) AS max_count
-FROM ({HOT_ITEM_ALERTS_SQL}) GROUP BY item_id
+FROM ({_HOT_ITEM_ALERTS_BODY}) GROUP BY item_id
 """
+ITEM_ALERT_SUMMARY_SQL = naive_utc(_ITEM_ALERT_SUMMARY_BODY, 'first_ts', 'last_ts')
 
 
 def item_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,10 +298,11 @@ def item_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.item_alert_summary(_views(spark, data_dir))
 
 
-ALERTS_WITH_DESCRIPTION_SQL = f"""
+_ALERTS_WITH_DESCRIPTION_BODY = f"""
 SELECT a.item_id, a.ts, a.items_count, a.message, c.description
-FROM ({HOT_ITEM_ALERTS_SQL}) a LEFT JOIN item_catalog c ON c.item_id = a.item_id
+FROM ({_HOT_ITEM_ALERTS_BODY}) a LEFT JOIN item_catalog c ON c.item_id = a.item_id
 """
+ALERTS_WITH_DESCRIPTION_SQL = naive_utc(_ALERTS_WITH_DESCRIPTION_BODY, 'ts')
 
 
 def alerts_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,12 +311,13 @@ def alerts_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.alerts_with_description(alerts, load_table(spark, data_dir, "item_catalog"))
 
 
-TUMBLING_ITEM_COUNTS_10S_SQL = """
+_TUMBLING_ITEM_COUNTS_10S_BODY = """
 SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start,
        to_timestamp(floor(epoch_us(ts) / 10000000) * 10 + 10) AS window_end,
        item_id, count(*) AS views
 FROM view_events WHERE ts IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2, 3
 """
+TUMBLING_ITEM_COUNTS_10S_SQL = naive_utc(_TUMBLING_ITEM_COUNTS_10S_BODY, 'window_start', 'window_end')
 
 
 def tumbling_item_counts_10s(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +325,11 @@ def tumbling_item_counts_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.tumbling_item_counts(_views(spark, data_dir), 10)
 
 
-HOURLY_VIEWS_BY_DEVICE_TYPE_SQL = f"""
+_HOURLY_VIEWS_BY_DEVICE_TYPE_BODY = f"""
 SELECT {trunc_utc('hour', 'ts')} AS hour, device_type, count(*) AS views
 FROM view_events WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+HOURLY_VIEWS_BY_DEVICE_TYPE_SQL = naive_utc(_HOURLY_VIEWS_BY_DEVICE_TYPE_BODY, 'hour')
 
 
 def hourly_views_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,10 +337,11 @@ def hourly_views_by_device_type(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.hourly_views_by_device_type(_views(spark, data_dir))
 
 
-VIEWS_PER_SECOND_SQL = f"""
+_VIEWS_PER_SECOND_BODY = f"""
 SELECT to_timestamp({sec('ts')}) AS second, count(*) AS views
 FROM view_events WHERE ts IS NOT NULL GROUP BY 1
 """
+VIEWS_PER_SECOND_SQL = naive_utc(_VIEWS_PER_SECOND_BODY, 'second')
 
 
 def views_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,13 +349,14 @@ def views_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.views_per_second(_views(spark, data_dir))
 
 
-ARRIVAL_DELAY_PROFILE_SQL = f"""
+_ARRIVAL_DELAY_PROFILE_BODY = f"""
 SELECT {trunc_utc('minute', 'arrival_ts')} AS minute, count(*) AS rows,
        count(*) FILTER (WHERE ts IS NULL) AS null_ts,
        count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(ts) > 5000000) AS late_rows,
        max((epoch_us(arrival_ts) - epoch_us(ts)) / 1000000.0) AS max_delay_s
 FROM view_events GROUP BY 1
 """
+ARRIVAL_DELAY_PROFILE_SQL = naive_utc(_ARRIVAL_DELAY_PROFILE_BODY, 'minute')
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,10 +364,11 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.arrival_delay_profile(_views(spark, data_dir))
 
 
-DUPLICATE_VIEW_ROWS_SQL = """
+_DUPLICATE_VIEW_ROWS_BODY = """
 SELECT device_id, device_type, item_id, ts, user_ip, arrival_ts, count(*) AS copies
 FROM view_events GROUP BY ALL HAVING count(*) > 1
 """
+DUPLICATE_VIEW_ROWS_SQL = naive_utc(_DUPLICATE_VIEW_ROWS_BODY, 'ts', 'arrival_ts')
 
 
 def duplicate_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,11 +389,12 @@ def ip_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ip_device_counts(_views(spark, data_dir))
 
 
-ITEM_VIEW_TOTALS_SQL = """
+_ITEM_VIEW_TOTALS_BODY = """
 SELECT item_id, count(*) AS views, count(DISTINCT user_ip) AS distinct_ips,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM view_events WHERE item_id IS NOT NULL GROUP BY item_id
 """
+ITEM_VIEW_TOTALS_SQL = naive_utc(_ITEM_VIEW_TOTALS_BODY, 'first_ts', 'last_ts')
 
 
 def item_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,13 +526,14 @@ def unblocked_burst_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unblocked_burst_senders(_views(spark, data_dir), blocklist_puts(spark, data_dir))
 
 
-BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL = f"""
+_BLOCKED_VIEWS_BY_ARRIVAL_HOUR_BODY = f"""
 WITH s AS (SELECT suspicious_ip, min(put_ts) AS since FROM blocklist_puts
            WHERE suspicious_ip IS NOT NULL GROUP BY 1)
 SELECT {trunc_utc('hour', 'arrival_ts')} AS hour, count(*) AS views,
        count(*) FILTER (WHERE s.since <= v.arrival_ts) AS blocked_views
 FROM view_events v LEFT JOIN s ON s.suspicious_ip = v.user_ip GROUP BY 1
 """
+BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL = naive_utc(_BLOCKED_VIEWS_BY_ARRIVAL_HOUR_BODY, 'hour')
 
 
 def blocked_views_by_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
