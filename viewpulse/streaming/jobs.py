@@ -288,3 +288,23 @@ def hot_item_alerts(views: DataFrame, out: str, checkpoint: str,
               .where(F.col("item_id").isNotNull())
               .select("item_id", "ts", "items_count", *alert_columns("item_id", "items_count")))
     return _start(alerts, checkpoint, path=out, **kw)
+
+
+def ordered_item_counts(views: DataFrame, out: str, checkpoint: str,
+                        late_after: int = LATE_AFTER_SECONDS, **kw) -> StreamingQuery:
+    """Typed trailing counts, each micro-batch written ordered by time, then count descending.
+
+    A stream cannot be sorted as a whole, so the order holds within each
+    micro-batch: its rows go to ``epoch=N`` (replaced on replay), range-sorted
+    across files in name order.
+    """
+    counted = trailing_item_counts_stream(views, late_after)
+    typed = (counted.where(F.col("item_id").isNotNull())
+             .select(item_number("item_id").alias("item_id"), "ts",
+                     F.col("items_count").cast("int").alias("items_count")))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        (batch.orderBy(F.col("ts").asc(), F.col("items_count").desc())
+         .write.mode("overwrite").parquet(f"{out}/epoch={epoch}"))
+
+    return _start(typed, checkpoint, batch_fn=write, **kw)
