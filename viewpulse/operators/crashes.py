@@ -27,7 +27,8 @@ def transcode(records: DataFrame, out_dir: str) -> list[str]:
     """Write each file's records as a UTF-8 CSV with its header and no index column.
 
     One folder per file (``file_id=N``), one file inside it, records in row
-    order; an earlier output at ``out_dir`` is replaced. Returns the header.
+    order. Writing a file again replaces its folder; nothing else under
+    ``out_dir`` is touched. Returns the header.
     """
     names = header_names(records)
     data = decoded_records(records, len(names))
@@ -36,7 +37,8 @@ def transcode(records: DataFrame, out_dir: str) -> list[str]:
      .repartition("file_id")
      .sortWithinPartitions("file_id", "row_no")
      .drop("row_no")
-     .write.mode("overwrite").options(**UTF8_CSV_OPTIONS).partitionBy("file_id").csv(out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**UTF8_CSV_OPTIONS).partitionBy("file_id").csv(out_dir))
     return names
 
 

@@ -22,12 +22,13 @@ TSV_OPTIONS = {
 
 
 def export_catalog(catalog: DataFrame, path: str) -> None:
-    """Write the catalog as one TSV file with a header, replacing an earlier export.
+    """Write the catalog as one TSV file with a header into a new folder ``path``.
 
-    The catalog is one small table per data set (thousands of rows), so a single
-    writer task is its natural size.
+    An existing folder is an error rather than something to replace. The catalog
+    is one small table per data set (thousands of rows), so a single writer task
+    is its natural size.
     """
-    catalog.select("item_id", "description").coalesce(1).write.mode("overwrite") \
+    catalog.select("item_id", "description").coalesce(1).write.mode("errorifexists") \
         .options(**TSV_OPTIONS).csv(path)
 
 

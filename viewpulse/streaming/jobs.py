@@ -68,15 +68,26 @@ def on_time(late_after: int = LATE_AFTER_SECONDS):
 # ---------------------------------------------------------------- running totals
 
 def views_by_device_type(views: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Running views per device type; the whole (small) table is published each micro-batch."""
+    """Running views per device type; the whole (small) table is published each micro-batch.
+
+    Each micro-batch writes a snapshot folder ``epoch=N``; :func:`current_snapshot`
+    reads the newest one.
+    """
     counts = views.groupBy("device_type").agg(F.count(F.lit(1)).alias("views"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        replace_partitions(_with_epoch(batch, epoch), out, "epoch")
 
     return _start(counts, checkpoint, mode="complete", batch_fn=publish, **kw)
 
 
+def current_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest published snapshot of a table written one ``epoch=N`` folder per micro-batch."""
+    snapshots = spark.read.parquet(out)
+    newest = snapshots.agg(F.max("epoch").alias("epoch"))
+    return snapshots.join(newest, "epoch", "left_semi").drop("epoch")
+
+
 def _activity_updates(views: DataFrame) -> DataFrame:
     sec = epoch_second("ts")
     return views.groupBy("user_ip").agg(
