@@ -21,7 +21,9 @@ from viewpulse.operators.activity import DEFAULT_MAX_RATE, is_bot_rate
 from viewpulse.operators.blocklist import KEY, BlocklistStore, first_block_times
 from viewpulse.operators.ingest import CLEAN_COLUMNS, classify_records
 from viewpulse.operators.joins import broadcast_if_small
-from viewpulse.operators.trending import ALERT_THRESHOLD, WINDOW_SECONDS, alert_columns
+from viewpulse.operators.trending import (
+    ALERT_THRESHOLD, BUCKET_SECONDS, WINDOW_SECONDS, alert_columns,
+)
 from viewpulse.functions.columns import item_number
 from viewpulse.plans.ingest import count_alerts
 from viewpulse.sinks.archive import view_json
@@ -258,12 +260,14 @@ def approx_distinct_ips_hourly(views: DataFrame, out: str, checkpoint: str,
 
 
 def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_SECONDS,
-                                window: int = WINDOW_SECONDS) -> DataFrame:
+                                window: int = WINDOW_SECONDS,
+                                bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Trailing counts of on-time views as a stream, each row emitted once final.
 
     The watermark follows arrival time: once views up to arrival A have been
     seen, any later on-time view has ts >= A - late_after. Views without an item
-    have count 0 and pass straight through; the rest go through the per-item state.
+    have count 0 and pass straight through; the rest go through the state keyed
+    by (item, hour bucket), with the last window of each hour copied forward.
     """
     # The state function is shipped by value, so executors need numpy and pandas
     # but not this package.
@@ -273,9 +277,17 @@ def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_S
         *ALL_FIELDS, F.lit(0).cast("long").alias("items_count"))
     keyed = kept.where(F.col("item_id").isNotNull()).select(
         "device_id", "device_type", "item_id", F.unix_micros("ts").alias("ts_us"), "user_ip",
-        F.unix_micros("arrival_ts").alias("arrival_us"), "arrival_ts")
-    counted = keyed.groupBy("item_id").applyInPandasWithState(
-        make_trailing_state_fn(window), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
+        F.unix_micros("arrival_ts").alias("arrival_us"), "arrival_ts",
+        epoch_second("ts").alias("sec"))
+    own = F.floor(F.col("sec") / F.lit(bucket_seconds)).cast("long")
+    # A view of the last `window` seconds of a bucket also goes, count-only, to the next.
+    copies = F.when(F.col("sec") - own * F.lit(bucket_seconds) >= F.lit(bucket_seconds - window),
+                    F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = (keyed.select("*", F.explode(copies).alias("halo"))
+              .withColumn("bucket", own + F.col("halo")).drop("sec"))
+    counted = spread.groupBy("item_id", "bucket").applyInPandasWithState(
+        make_trailing_state_fn(window, bucket_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        "EventTimeTimeout")
     with_item = counted.select(
         "device_id", "device_type", "item_id", F.timestamp_micros("ts_us").alias("ts"), "user_ip",
         F.timestamp_micros("arrival_us").alias("arrival_ts"), "items_count")

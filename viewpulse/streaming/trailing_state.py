@@ -1,15 +1,18 @@
-"""Per-item state for the streaming trailing count.
-
-Spark has no ``OVER`` window on streams, so each item keeps, in the state store:
-the views not yet emitted, and the number of views per second for the seconds a
-pending or future view can still look back on. A view at second ``s`` is final
-once the watermark has passed ``s + 1``: every later on-time view is then at a
-later second. Final views are emitted with the sum of counts over
-``[s - window, s]``; counts older than any view can still need are evicted, and
-an event-time timeout flushes and finally removes a quiet item's state.
-
-The state of one item is bounded by its views in ``window`` seconds plus the
-lateness bound, whatever the length of the stream.
+"""Keyed state for the streaming trailing count.
+
+Spark has no ``OVER`` window on streams, so the count is kept in the state
+store, keyed by (item, hour bucket of the view's second) as in the batch count:
+the views of the last ``window`` seconds of an hour are also sent, as count-only
+halo rows, to the next hour's key, so every key can count on its own, a backlog
+spanning hours spreads a hot item over several keys, and a key is dropped when
+its hour is over. A key holds the views of its bucket not yet emitted and the
+per-second counts a pending or future view can still look back on.
+
+A view at second ``s`` is final once the watermark has passed ``s + 1``: every
+later on-time view is then at a later second. Final views are emitted with the
+sum of counts over ``[s - window, s]``, counts no view can need again are
+evicted, and an event-time timeout flushes views and removes finished keys. A
+key's state is bounded by one window plus the lateness bound of one item's views.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import pandas as pd
 from pyspark.sql import types as T
 
 WINDOW_SECONDS = 60
+BUCKET_SECONDS = 3600
 MICROS = 1_000_000
 
 STATE_SCHEMA = T.StructType([
@@ -47,14 +51,17 @@ OUTPUT_SCHEMA = T.StructType([
 _TEXT = ("device_id", "device_type", "item_id", "user_ip")
 
 
-def make_trailing_state_fn(window: int = WINDOW_SECONDS):
-    """The state function for ``applyInPandasWithState`` keyed by item.
+def make_trailing_state_fn(window: int = WINDOW_SECONDS, bucket_seconds: int = BUCKET_SECONDS):
+    """The state function for ``applyInPandasWithState`` keyed by (item, bucket).
 
-    Pending views are kept as plain column lists and the per-second counts as a
-    dict; a pandas frame is built only for the views emitted in this call.
+    Input rows carry ``halo`` (1 for a count-only copy from the previous bucket)
+    and ``bucket`` (whole seconds div ``bucket_seconds``). Pending views are kept as plain
+    column lists and counts as a dict; a pandas frame is built only for the
+    views emitted in this call.
     """
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        bucket = int(key[1])
         if state.exists:
             s = state.get
             cols = {"device_id": list(s[0] or []), "device_type": list(s[1] or []),
@@ -68,14 +75,16 @@ def make_trailing_state_fn(window: int = WINDOW_SECONDS):
         for b in batches:
             if not len(b):
                 continue
-            for c in _TEXT:
-                cols[c].extend(b[c].tolist())
-            new_ts = b["ts_us"].to_numpy(dtype="int64")
-            ts.extend(new_ts.tolist())
-            arrival.extend(b["arrival_us"].tolist())
-            uniq, n = np.unique(np.floor_divide(new_ts, MICROS), return_counts=True)
+            all_ts = b["ts_us"].to_numpy(dtype="int64")
+            uniq, n = np.unique(np.floor_divide(all_ts, MICROS), return_counts=True)
             for sec, k in zip(uniq.tolist(), n.tolist()):
                 counts[sec] = counts.get(sec, 0) + k
+            own = b[b["halo"].to_numpy() == 0]
+            if len(own):
+                for c in _TEXT:
+                    cols[c].extend(own[c].tolist())
+                ts.extend(own["ts_us"].tolist())
+                arrival.extend(own["arrival_us"].tolist())
 
         wm_ms = state.getCurrentWatermarkMs()
         wm_sec = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
@@ -91,12 +100,10 @@ def make_trailing_state_fn(window: int = WINDOW_SECONDS):
             lo = np.searchsorted(keys, dsecs - window, side="left")
             upper = np.where(hi > 0, csum[np.maximum(hi - 1, 0)], 0)
             lower = np.where(lo > 0, csum[np.maximum(lo - 1, 0)], 0)
-            ts_arr = np.asarray(ts, dtype="int64")
-            arr_arr = np.asarray(arrival, dtype="int64")
             pick = idx.tolist()
             out = {c: [cols[c][i] for i in pick] for c in _TEXT}
-            out["ts_us"] = ts_arr[idx]
-            out["arrival_us"] = arr_arr[idx]
+            out["ts_us"] = np.asarray(ts, dtype="int64")[idx]
+            out["arrival_us"] = np.asarray(arrival, dtype="int64")[idx]
             out["items_count"] = (upper - lower).astype("int64")
             yield pd.DataFrame(out)[list(OUTPUT_SCHEMA.fieldNames())]
             keep = np.flatnonzero(~ready).tolist()
@@ -111,12 +118,14 @@ def make_trailing_state_fn(window: int = WINDOW_SECONDS):
             cutoff = min(floors) - window
             counts = {k: v for k, v in counts.items() if k >= cutoff}
 
-        if not ts and (not counts or (wm_sec is not None and max(counts) + window + 1 <= wm_sec)):
+        bucket_end = (bucket + 1) * bucket_seconds
+        if not ts and wm_sec is not None and wm_sec >= bucket_end:
+            # The bucket is over: no view of it, and no halo for it, can still arrive.
             state.remove()
             return
         state.update((cols["device_id"], cols["device_type"], cols["item_id"], ts,
                       cols["user_ip"], arrival, list(counts), list(counts.values())))
-        wake = (int(secs.min()) + 1 if len(secs) else max(counts) + window + 1) * 1000
+        wake = (int(secs.min()) + 1 if len(secs) else bucket_end) * 1000
         state.setTimeoutTimestamp(wake if wm_ms is None or wake > wm_ms else wm_ms + 1000)
 
     return step
