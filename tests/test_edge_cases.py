@@ -118,6 +118,8 @@ def _b64(obj) -> str:
 
 
 def test_ingest_reject_reasons(spark):
+    # Payloads made up for the test, including deliberately corrupted base64, bytes
+    # that are not UTF-8, and JSON that is not an object.
     good = {"device_id": "1", "device_type": "other", "item_id": 7, "ts": "2026-03-02T00:00:01Z",
             "user_ip": "1.2.3.4", "ref": "x"}
     wrapped = _b64(good)
@@ -137,5 +139,6 @@ def test_ingest_reject_reasons(spark):
 
 
 def test_windows_1252_high_bytes(spark):
+    # Bytes made up for the test: é, €, curly quotes and an en dash in windows-1252.
     df = spark.createDataFrame([(b"\xe9 \x80 \x93q\x94 \x96",)], "raw BINARY")
     assert df.select(decode_windows1252(F.col("raw")).alias("t")).first().t == "é € “q” –"

@@ -484,8 +484,8 @@ def hot_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot probability for every address, from a model learnt on blocklisted addresses.
 
-    The model's held-out area under ROC is carried as a column so a run can be
-    judged from its output.
+    The model's held-out area under ROC is carried as a column, so the quality of
+    a run's scores can be read from its output.
     """
     from pyspark.sql import functions as F
     from viewpulse.operators import behaviour
