@@ -39,6 +39,7 @@ CASES = [
     (V.views_by_normalized_device_type, V.VIEWS_BY_NORMALIZED_DEVICE_TYPE_SQL),
     (V.unblocked_burst_senders, V.UNBLOCKED_BURST_SENDERS_SQL),
     (V.blocked_views_by_arrival_hour, V.BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL),
+    (V.catalog_revisions, V.CATALOG_REVISIONS_SQL),
 ]
 
 

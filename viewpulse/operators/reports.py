@@ -151,3 +151,10 @@ def blocked_views_by_arrival_hour(views: DataFrame, puts: DataFrame) -> DataFram
     blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") <= F.col("arrival_ts"))
     return (joined.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("views"), F.count_if(blocked).alias("blocked_views")))
+
+
+def catalog_revisions(catalog: DataFrame) -> DataFrame:
+    """Items with more than one catalog row, with how many rows and distinct descriptions."""
+    return (catalog.groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("description").alias("descriptions"))
+            .where(F.col("rows") > 1))

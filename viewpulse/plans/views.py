@@ -540,3 +540,14 @@ def blocked_views_by_arrival_hour(spark: SparkSession, data_dir: str) -> DataFra
     """Per arrival hour, views and those from addresses already blocked on arrival."""
     return reports.blocked_views_by_arrival_hour(_views(spark, data_dir),
                                                  blocklist_puts(spark, data_dir))
+
+
+CATALOG_REVISIONS_SQL = """
+SELECT item_id, count(*) AS rows, count(DISTINCT description) AS descriptions
+FROM item_catalog GROUP BY item_id HAVING count(*) > 1
+"""
+
+
+def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog items with more than one row; each such row doubles an alert's description rows."""
+    return reports.catalog_revisions(load_table(spark, data_dir, "item_catalog"))
