@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from viewpulse.operators.joins import broadcast_if_small
 from viewpulse.schemas import BLOCKLIST_PUT
+from viewpulse.workspace import path_exists
 
 KEY = "suspicious_ip"
 
@@ -105,10 +106,12 @@ class BlocklistStore:
         self.path = path
 
     def versions(self) -> DataFrame:
+        # A store that has never been written is empty.
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], BLOCKLIST_PUT)
         try:
             return self.spark.read.schema(BLOCKLIST_PUT).parquet(self.path)
         except AnalysisException:
-            # A store that has never been written is empty.
             return self.spark.createDataFrame([], BLOCKLIST_PUT)
 
     def current(self) -> DataFrame:

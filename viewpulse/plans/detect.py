@@ -2,7 +2,8 @@
 
 Run it as a command::
 
-    spark-submit -m viewpulse.plans.detect s3a://bucket/views/ s3a://bucket/blocklist/
+    spark-submit --py-files viewpulse.zip viewpulse/plans/detect.py \
+        s3a://bucket/views/ s3a://bucket/blocklist/
 
 It reads every file under the archive prefix once, reports the number of rows
 read (counted during the same scan), writes the flagged addresses to a table
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from viewpulse.operators.activity import DEFAULT_MAX_RATE, activity_parts, is_bot_rate, suspicious_ips
 from viewpulse.operators.blocklist import BlocklistStore
 from viewpulse.sources.archive import read_view_archive
-from viewpulse.workspace import new_folder
+from viewpulse.workspace import new_folder, path_exists
 
 DETECTOR_NAME = "rate-detector"
 
@@ -84,11 +85,7 @@ def scan_folders(spark: SparkSession, root: str, folders: list[str], state_dir:
 
 
 def _read_or_none(spark, path):
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def main(argv=None) -> None:
