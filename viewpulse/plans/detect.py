@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators.activity import DEFAULT_MAX_RATE, activity_parts, is_bot_rate, suspicious_ips
 from viewpulse.operators.blocklist import BlocklistStore
+from viewpulse.sinks.tables import replace_partitions
 from viewpulse.sources.archive import read_view_archive
 from viewpulse.workspace import new_folder, path_exists
 
@@ -70,18 +71,23 @@ def scan_folders(spark: SparkSession, root: str, folders: list[str], state_dir:
             F.sum("number_of_events").alias("number_of_events"),
             F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec"))
         step += 1
-        merged.write.parquet(f"{state_dir}/state-{step}")
+        # Every write of a step replaces only that step's own folders, so a run that
+        # stopped part-way through a step redoes it cleanly.
+        merged.write.mode("overwrite").parquet(f"{state_dir}/state-{step}")
         state = spark.read.parquet(f"{state_dir}/state-{step}")
         flagged = (state.withColumn("ts_diff", F.col("last_sec") - F.col("first_sec"))
                    .where(is_bot_rate("number_of_events", "ts_diff", max_rate))
                    .select(F.lit(folder).alias("folder"), "user_ip",
                            F.col("number_of_events").cast("long").alias("number_of_events"),
                            F.col("ts_diff").cast("long").alias("ts_diff")))
-        flagged.write.mode("append").parquet(flagged_path)
-        store.put_new_keys(flagged.where(F.col("folder") == folder), DETECTOR_NAME)
+        replace_partitions(flagged.withColumn("step", F.lit(step)), flagged_path, "step")
+        store.put_new_keys(flagged, DETECTOR_NAME)
         spark.createDataFrame([(step, folder)], "step INT, folder STRING") \
             .write.mode("append").parquet(done_path)
-    return spark.read.parquet(flagged_path)
+    schema = "folder STRING, user_ip STRING, number_of_events BIGINT, ts_diff BIGINT"
+    if not path_exists(spark, flagged_path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, step INT").parquet(flagged_path).drop("step")
 
 
 def _read_or_none(spark, path):
