@@ -265,17 +265,15 @@ def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_S
     """Trailing counts of on-time views as a stream, each row emitted once final.
 
     The watermark follows arrival time: once views up to arrival A have been
-    seen, any later on-time view has ts >= A - late_after. Views without an item
-    have count 0 and pass straight through; the rest go through the state keyed
-    by (item, hour bucket), with the last window of each hour copied forward.
+    seen, any later on-time view has ts >= A - late_after. Views go through the
+    state keyed by (item, hour bucket), with the last window of each hour copied
+    forward; views without an item are emitted at once with count 0.
     """
     # The state function is shipped by value, so executors need numpy and pandas
     # but not this package.
     cloudpickle.register_pickle_by_value(trailing_state)
     kept = views.withWatermark("arrival_ts", f"{late_after} seconds").where(on_time(late_after))
-    no_item = kept.where(F.col("item_id").isNull()).select(
-        *ALL_FIELDS, F.lit(0).cast("long").alias("items_count"))
-    keyed = kept.where(F.col("item_id").isNotNull()).select(
+    keyed = kept.select(
         "device_id", "device_type", "item_id", F.unix_micros("ts").alias("ts_us"), "user_ip",
         F.unix_micros("arrival_ts").alias("arrival_us"), "arrival_ts",
         epoch_second("ts").alias("sec"))
@@ -288,10 +286,9 @@ def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_S
     counted = spread.groupBy("item_id", "bucket").applyInPandasWithState(
         make_trailing_state_fn(window, bucket_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         "EventTimeTimeout")
-    with_item = counted.select(
+    return counted.select(
         "device_id", "device_type", "item_id", F.timestamp_micros("ts_us").alias("ts"), "user_ip",
         F.timestamp_micros("arrival_us").alias("arrival_ts"), "items_count")
-    return with_item.unionByName(no_item)
 
 
 def trailing_item_counts(views: DataFrame, out: str, checkpoint: str,

@@ -61,6 +61,15 @@ def make_trailing_state_fn(window: int = WINDOW_SECONDS, bucket_seconds: int = B
     """
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if key[0] is None:
+            # Views without an item count 0 and are final at once; they keep no state.
+            for b in batches:
+                own = b[b["halo"].to_numpy() == 0]
+                if len(own):
+                    out = own[list(OUTPUT_SCHEMA.fieldNames()[:-1])].copy()
+                    out["items_count"] = np.zeros(len(own), dtype="int64")
+                    yield out
+            return
         bucket = int(key[1])
         if state.exists:
             s = state.get
