@@ -475,10 +475,11 @@ def hot_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from viewpulse.sinks.tables import append_table
     from viewpulse.workspace import new_folder
+    from viewpulse.schemas import ALERT
     alerts = trending.hot_item_alerts(_views(spark, data_dir))
     path = new_folder(spark, "alerts")
     append_table(alerts, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(ALERT).parquet(path)
 
 
 def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared root and return that root."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path for one run's output, unique to this call."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
