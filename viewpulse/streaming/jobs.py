@@ -97,13 +97,58 @@ def _activity_updates(views: DataFrame) -> DataFrame:
         F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"))
 
 
-def latest_activity(updates_path: str, spark: SparkSession) -> DataFrame:
-    """Current per-address totals from the log of updated rows (latest micro-batch wins)."""
-    log = spark.read.parquet(updates_path)
+ACTIVITY_LOG = "user_ip STRING, number_of_events BIGINT, first_sec BIGINT, last_sec BIGINT, epoch BIGINT"
+
+
+def _latest_rows(log: DataFrame) -> DataFrame:
     latest = log.groupBy("user_ip").agg(
         F.max(F.struct("epoch", "number_of_events", "first_sec", "last_sec")).alias("v"))
     return latest.select("user_ip", F.col("v.number_of_events").alias("number_of_events"),
-                         (F.col("v.last_sec") - F.col("v.first_sec")).alias("ts_diff"))
+                         F.col("v.first_sec").alias("first_sec"), F.col("v.last_sec").alias("last_sec"),
+                         F.col("v.epoch").alias("epoch"))
+
+
+def _activity_log(spark: SparkSession, updates_path: str, snapshot_path: str | None) -> DataFrame:
+    """The newest snapshot (if any) plus the micro-batches written after it."""
+    from viewpulse.workspace import path_exists
+    log = spark.read.schema(ACTIVITY_LOG).parquet(updates_path)
+    if snapshot_path is None or not path_exists(spark, snapshot_path):
+        return log
+    snaps = spark.read.schema(f"{ACTIVITY_LOG}, upto BIGINT").parquet(snapshot_path)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return log
+    return (snaps.where(F.col("upto") == upto).drop("upto")
+            .unionByName(log.where(F.col("epoch") > upto)))
+
+
+def latest_activity(updates_path: str, spark: SparkSession,
+                    snapshot_path: str | None = None) -> DataFrame:
+    """Current per-address totals from the log of updated rows (latest micro-batch wins).
+
+    With a snapshot written by :func:`compact_activity`, only the micro-batches
+    after it are read from the log.
+    """
+    latest = _latest_rows(_activity_log(spark, updates_path, snapshot_path))
+    return latest.select("user_ip", "number_of_events",
+                         (F.col("last_sec") - F.col("first_sec")).alias("ts_diff"))
+
+
+def compact_activity(spark: SparkSession, updates_path: str, snapshot_path: str) -> int:
+    """Fold the update log into a snapshot of the latest row per address.
+
+    The snapshot is written as ``upto=E`` for the newest micro-batch E it covers;
+    readers then skip every log folder up to E. Nothing is deleted: old log
+    folders can be dropped by retention once a snapshot covers them. Returns E,
+    or -1 when the log is empty.
+    """
+    log = _activity_log(spark, updates_path, snapshot_path)
+    upto = log.agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return -1
+    snapshot = _latest_rows(log.where(F.col("epoch") <= upto)).withColumn("upto", F.lit(upto))
+    replace_partitions(snapshot, snapshot_path, "upto")
+    return int(upto)
 
 
 def ip_activity(views: DataFrame, updates: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -135,8 +180,9 @@ def suspicious_ips(views: DataFrame, updates: str, blocklist_path: str, checkpoi
 
 
 def flagged_from_updates(spark: SparkSession, updates: str,
-                         max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
-    return (latest_activity(updates, spark)
+                         max_rate: float = DEFAULT_MAX_RATE,
+                         snapshot_path: str | None = None) -> DataFrame:
+    return (latest_activity(updates, spark, snapshot_path)
             .where(is_bot_rate("number_of_events", "ts_diff", max_rate)).select("user_ip"))
 
 
