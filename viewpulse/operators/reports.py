@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions import item_number, second_start
-from viewpulse.operators.blocklist import blocked_keys, KEY
+from viewpulse.functions import epoch_second, item_number, second_start, strip_outer_space
+from viewpulse.operators.blocklist import KEY, blocked_keys, first_block_times
 from viewpulse.operators.joins import broadcast_if_small
 
 LATE_AFTER_SECONDS = 5
@@ -115,7 +115,6 @@ def sample_view_events(views: DataFrame, fraction: float = 0.01, seed: int = 7)
 
 def views_by_normalized_device_type(views: DataFrame) -> DataFrame:
     """Views per device type with case and outer spaces folded, so variant spellings merge."""
-    from viewpulse.functions import strip_outer_space
     return (views.groupBy(F.lower(strip_outer_space("device_type")).alias("device_type"))
             .agg(F.count(F.lit(1)).alias("views"),
                  F.countDistinct("device_type").alias("spellings")))
@@ -126,7 +125,6 @@ def burst_senders(views: DataFrame, min_per_second: int = 3) -> DataFrame:
 
     Rows are counted per (address, second) first; the peak is a max over those.
     """
-    from viewpulse.functions import epoch_second
     per_second = (views.where(F.col("user_ip").isNotNull() & F.col("ts").isNotNull())
                   .groupBy("user_ip", epoch_second("ts").alias("sec"))
                   .agg(F.count(F.lit(1)).alias("n")))
@@ -145,7 +143,6 @@ def unblocked_burst_senders(views: DataFrame, puts: DataFrame, min_per_second: i
 
 def blocked_views_by_arrival_hour(views: DataFrame, puts: DataFrame) -> DataFrame:
     """Per hour of arrival: views, and views from addresses already blocked when they arrived."""
-    from viewpulse.operators.blocklist import first_block_times
     since = broadcast_if_small(first_block_times(puts))
     joined = views.join(since, views["user_ip"] == since[KEY], "left")
     blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") <= F.col("arrival_ts"))

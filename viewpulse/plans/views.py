@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewpulse.operators import activity, approx, blocklist, reports, trending
+from viewpulse.operators import activity, approx, behaviour, blocklist, reports, trending
 from viewpulse.plans.sqlparts import item_no, naive_utc, sec, trunc_utc
-from viewpulse.sources.tables import load_table, view_events, blocklist_puts
+from viewpulse.schemas import ALERT
+from viewpulse.sinks.tables import append_table
+from viewpulse.sources.tables import blocklist_puts, load_table, view_events
+from viewpulse.workspace import new_folder
 
 BLOCKLIST_AS_OF = "2026-03-02 03:00:00+00:00"
 SAMPLE_FRACTION = 0.01
@@ -459,7 +463,6 @@ def blocklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The store is a versioned Parquet table in the shared folder; the puts are
     applied twice to show that a replay leaves the state unchanged.
     """
-    from viewpulse.workspace import new_folder
     store = blocklist.BlocklistStore(spark, new_folder(spark, "blocklist"))
     puts = blocklist_puts(spark, data_dir)
     store.put(puts)
@@ -473,9 +476,6 @@ def hot_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The alerts are appended to an alerts table in the shared folder, ready for
     notification, and read back from it.
     """
-    from viewpulse.sinks.tables import append_table
-    from viewpulse.workspace import new_folder
-    from viewpulse.schemas import ALERT
     alerts = trending.hot_item_alerts(_views(spark, data_dir))
     path = new_folder(spark, "alerts")
     append_table(alerts, path)
@@ -488,8 +488,6 @@ def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The model's held-out area under ROC is carried as a column, so the quality of
     a run's scores can be read from its output.
     """
-    from pyspark.sql import functions as F
-    from viewpulse.operators import behaviour
     labelled = behaviour.labelled_features(_views(spark, data_dir), blocklist_puts(spark, data_dir))
     model, auc = behaviour.train_bot_classifier(labelled)
     return behaviour.score_addresses(model, labelled).withColumn("heldout_auc", F.lit(auc))
@@ -497,7 +495,6 @@ def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses in behaviour clusters by rate, span, item spread and device mix."""
-    from viewpulse.operators import behaviour
     return behaviour.behaviour_clusters(_views(spark, data_dir))
 
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.functions.csvtext import csv_fields, csv_header_names, decode_windows1252
+from viewpulse.functions.csvtext import (
+    CP1252_HIGH_BYTES, CP1252_HIGH_CHARS, CSV_OPTIONS, csv_fields, csv_header_names,
+    decode_windows1252,
+)
 
 
 def header_names(records: DataFrame) -> list[str]:
@@ -37,7 +40,6 @@ def read_windows1252_csv(spark, path: str, header: bool = True):
     in bytes 0x80-0x9F; each column is mapped afterwards with one ``translate``.
     Quoting follows RFC 4180 and nothing is trimmed; empty fields are null.
     """
-    from viewpulse.functions.csvtext import CP1252_HIGH_BYTES, CP1252_HIGH_CHARS, CSV_OPTIONS
     raw = (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
            .option("encoding", "ISO-8859-1").option("multiLine", "true").csv(path))
     return raw.select(*[F.translate(F.col(f"`{c}`"), CP1252_HIGH_BYTES, CP1252_HIGH_CHARS).alias(c)
