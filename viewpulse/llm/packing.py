@@ -28,6 +28,8 @@ from viewpulse.workspace import new_folder
 LENGTH, END_ID = 2048, 1
 #: Lengths are planned in units of so many tokens.
 UNIT = 8
+#: How much patterns are priced by earlier prices, and how near its bound the program may stop.
+SMOOTH, CLOSE = 0.85, 1e-3
 #: Words whose tokens each task remembers.
 REMEMBERED = 400_000
 #: How the vocabulary's tokenizer splits text before merging bytes.
@@ -116,27 +118,42 @@ def plan_patterns(demand: dict[int, int], room: int) -> list[tuple[int, dict[int
     if not len(sizes):
         return []
     left = np.array([demand[int(s)] for s in sizes])
-    basis = np.diag(room // sizes).astype(float)
-    inverse = np.diag(1 / (room // sizes))
-    uses = left / (room // sizes)
-    for _ in range(40 * len(sizes)):
-        prices = inverse.sum(axis=0)
-        new = best_pattern(prices, sizes, room)
-        if prices @ new <= 1.001:  # the program is then within 0.1 % of its optimum
-            break
+    basis, cost = np.diag(room // sizes).astype(float), np.ones(len(sizes))
+    inverse, uses = np.diag(1 / (room // sizes)), left / (room // sizes)
+    # Prices swing between steps, so patterns are priced near the prices that gave the best bound so far.
+    centre, bound = sizes / room, 0.0
+    for _ in range(12 * len(sizes)):
+        prices = (cost[:, None] * inverse).sum(axis=0)
+        cheapest = int(prices.argmin())
+        if prices[cheapest] < -1e-9:  # holding more items of this size than there are would pay
+            new, new_cost = np.zeros(len(sizes)), 0.0
+            new[cheapest] = -1
+        else:
+            new_cost = 1.0
+            for trial in (SMOOTH * centre + (1 - SMOOTH) * prices, prices):
+                new = best_pattern(trial, sizes, room)
+                scale = max(trial @ new, 1.0)
+                if trial @ left / scale > bound:
+                    centre, bound = trial / scale, trial @ left / scale
+                if prices @ new > 1 + 1e-7:
+                    break
+            if prices @ new <= 1 + 1e-7 or uses @ cost <= bound * (1 + CLOSE):
+                break
         change = (inverse * new).sum(axis=1)
         ratio = np.where(change > 1e-9, np.maximum(uses, 0) / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
-        basis[:, out] = new
+        basis[:, out], cost[out] = new, new_cost
         uses = uses - ratio[out] * change
         uses[out] = ratio[out]
         inverse[out] /= change[out]
         others = np.arange(len(sizes)) != out
         inverse[others] -= np.outer(change[others], inverse[out])
     plan = []
-    for i in np.argsort(-uses):
+    basis, uses = basis[:, cost > 0], uses[cost > 0]
+    part = uses - np.floor(uses + 1e-6)
+    for i, most in [*((i, int(uses[i] + 1e-6)) for i in range(len(uses))), *((i, 1) for i in np.argsort(-part))]:
         pattern = basis[:, i].astype(int)
-        used = min(int(uses[i] + 1e-6), int((left[pattern > 0] // pattern[pattern > 0]).min()))
+        used = min(most, int((left[pattern > 0] // pattern[pattern > 0]).min()))
         if used > 0:
             left = left - used * pattern
             plan.append((used, {int(s): int(k) for s, k in zip(sizes, pattern) if k}))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.joins import spread_join
@@ -124,7 +124,7 @@ def cut(text: bytes, at: np.ndarray, until: np.ndarray) -> tuple[bytes, int, int
     change = np.bincount(at, minlength=n + 1)[:n + 1] - np.bincount(until, minlength=n + 1)[:n + 1]
     gone = np.cumsum(change)[:n] > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).view(np.int8)))
-    places = np.append(h.begins, h.text_at[1] - 1 + 1)[edges] - 1
+    places = np.append(h.begins, h.text_at[1])[edges] - 1
     kept = np.concatenate([[0], places, [len(text)]]).reshape(-1, 2)
     return b"".join(text[a:b] for a, b in kept), n, int(gone.sum())
 
@@ -144,11 +144,12 @@ def _cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns=["packed", "at", "until"]).assign(text=texts, n_words=words, n_removed=removed)
 
 
-@F.pandas_udf("binary")
-def packed(texts: pd.Series) -> pd.Series:
+def packed(text_col: str) -> Column:
     """Texts compressed, as the shuffles that follow carry every one of them."""
-    squeeze = zstandard.ZstdCompressor(level=1).compress
-    return texts.map(lambda t: None if t is None else squeeze(t.encode("utf-8", "replace")))
+    def squeeze(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda t: None if t is None else compress(t.encode("utf-8", "replace")))
+    return F.pandas_udf(squeeze, "binary")(F.col(text_col))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
