@@ -123,7 +123,9 @@ def test_outbound_records_decode_back(spark, request, which):
                    for r in spark.read.parquet(f"{data_dir}/view_events.parquet").collect())
     rows = back.collect()
     assert Counter(tuple(r[c] for c in cols) for r in rows) == want
-    assert all(r.PartitionKey == (r.user_ip if r.user_ip is not None else "none") for r in rows)
+    assert all(r.PartitionKey == r.user_ip for r in rows if r.user_ip is not None)
+    unkeyed = [r.PartitionKey for r in rows if r.user_ip is None]
+    assert None not in unkeyed and len(set(unkeyed)) > len(unkeyed) / 2
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -2,7 +2,7 @@
 
 from viewpulse.functions.columns import (
     epoch_second,
-    item_number,
+    item_number, period_start,
     parse_instant,
     second_start,
     strip_outer_space,

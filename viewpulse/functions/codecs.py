@@ -39,7 +39,9 @@ def is_utf8(text: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (nothing but white space around it)."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return (t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull())
+    values = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    return (t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull()
+            & F.coalesce(values == 1, F.lit(False)))
 
 
 def single_line(text: Column) -> Column:

@@ -30,6 +30,11 @@ def second_start(ts) -> Column:
     return F.timestamp_seconds(epoch_second(ts))
 
 
+def period_start(ts, seconds: int) -> Column:
+    """The start of the UTC period of ``seconds`` holding ``ts``, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(epoch_second(ts) / seconds) * seconds)
+
+
 def strip_outer_space(text) -> Column:
     """Text with leading and trailing white space removed (tabs and line breaks too)."""
     return F.regexp_replace(_col(text), r"^\s+|\s+$", "")

@@ -45,9 +45,3 @@ def csv_fields(line: Column, width: int) -> Column:
         F.array(*[parsed[f"c{i}"] for i in range(width)]),
         lambda v: F.when(v != "", v),
     )
-
-
-def csv_header_names(line: str) -> list[str]:
-    """Column names of a CSV header line, unquoted."""
-    import csv
-    return next(csv.reader([line]))

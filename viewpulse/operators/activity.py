@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions import epoch_second
+from viewpulse.functions import epoch_second, period_start
 
 DEFAULT_MAX_RATE = 1.0
 
@@ -60,7 +60,7 @@ def suspicious_ips(views: DataFrame, max_rate: float = DEFAULT_MAX_RATE,
 def suspicious_ips_by_hour(views: DataFrame, max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
     """The rate rule applied within each UTC hour of event time."""
     hourly = activity_parts(
-        views.where(F.col("ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "ts")),
+        views.where(F.col("ts").isNotNull()).withColumn("hour", period_start("ts", 3600)),
         ("hour", "user_ip"))
     return (hourly
             .withColumn("ts_diff", F.col("last_sec") - F.col("first_sec"))
@@ -122,7 +122,7 @@ def hourly_block_replay(views: DataFrame, max_rate: float = DEFAULT_MAX_RATE) ->
     (address, hour) parts first; the running totals are a window per address over
     its hours, which is small however many rows the address sends.
     """
-    timed = views.where(F.col("ts").isNotNull()).withColumn("hour", F.date_trunc("hour", "ts"))
+    timed = views.where(F.col("ts").isNotNull()).withColumn("hour", period_start("ts", 3600))
     parts = activity_parts(timed, ("user_ip", "hour"))
     upto = Window.partitionBy("user_ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     running = (parts.where(F.col("user_ip").isNotNull())

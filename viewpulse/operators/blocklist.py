@@ -13,9 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from viewpulse.operators.joins import broadcast_if_small
 from viewpulse.schemas import BLOCKLIST_PUT
 from viewpulse.workspace import path_exists
 
@@ -64,11 +62,11 @@ def first_block_times(puts: DataFrame) -> DataFrame:
 def drop_blocklisted(views: DataFrame, puts: DataFrame, key: str = "user_ip") -> DataFrame:
     """Views whose address has no blocklist entry; null addresses and repeats are kept.
 
-    A left anti join against the distinct keys. The key set is broadcast only
-    when its measured size allows; otherwise both sides shuffle on the address
-    and adaptive execution splits a hot address across tasks.
+    A left anti join against the distinct keys. Spark broadcasts the key set only
+    if its size in bytes allows; otherwise both sides shuffle on the address and
+    adaptive execution splits a hot address across tasks.
     """
-    keys = broadcast_if_small(blocked_keys(puts))
+    keys = blocked_keys(puts)
     return views.join(keys, views[key] == keys[KEY], "left_anti")
 
 
@@ -109,10 +107,7 @@ class BlocklistStore:
         # A store that has never been written is empty.
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], BLOCKLIST_PUT)
-        try:
-            return self.spark.read.schema(BLOCKLIST_PUT).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], BLOCKLIST_PUT)
+        return self.spark.read.schema(BLOCKLIST_PUT).parquet(self.path)
 
     def current(self) -> DataFrame:
         return latest_per_key(self.versions())
@@ -135,17 +130,15 @@ class BlocklistStore:
 
     def put_new_keys(self, keys: DataFrame, name: str, key: str = "user_ip",
                      put_ts: dt.datetime | None = None) -> None:
-        """Put each non-null address in ``keys`` whose current entry differs.
+        """Put each non-null address in ``keys`` that has no entry yet.
 
-        An address already stored with the same name is left alone, so running a
-        detector twice over the same input does not change the store.
+        An address that is already blocked is left alone, whoever blocked it, so
+        neither a rerun nor a second detector changes the store.
         """
-        when = put_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        when = put_ts or dt.datetime.now(dt.timezone.utc)
         candidates = (keys.where(F.col(key).isNotNull()).select(F.col(key).alias(KEY)).distinct()
                       .withColumn("name", F.lit(name))
                       .withColumn("put_ts", F.lit(when).cast("timestamp")))
         state = self.current()
-        new = candidates.join(
-            state, (candidates[KEY] == state[KEY]) & candidates["name"].eqNullSafe(state["name"]),
-            "left_anti")
+        new = candidates.join(state, KEY, "left_anti")
         new.write.mode("append").parquet(self.path)

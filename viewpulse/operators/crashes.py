@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewpulse.functions.columns import INTEGER_PATTERN, strip_outer_space
-from viewpulse.functions.csvtext import CSV_OPTIONS
-from viewpulse.sources.crash import decoded_records, header_names
+from viewpulse.functions.csvtext import CSV_OPTIONS, decode_windows1252
+from viewpulse.sources.crash import decoded_records, widest, with_headers
 
 YEAR_FIELD = "Year"
 
-# Options for writing and reading the UTF-8 CSV files: RFC 4180 quoting, a header,
-# no trimming, and empty fields read back as null.
-UTF8_CSV_OPTIONS = {**CSV_OPTIONS, "header": "true", "encoding": "UTF-8", "multiLine": "true"}
+# Options for reading the UTF-8 CSV files, headers as rows: RFC 4180 quoting, no trimming.
+UTF8_CSV_OPTIONS = {**CSV_OPTIONS, "header": "false", "encoding": "UTF-8", "multiLine": "true"}
 
 
 def year_number(text):
@@ -23,45 +22,49 @@ def year_number(text):
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def transcode(records: DataFrame, out_dir: str) -> list[str]:
-    """Write each file's records as a UTF-8 CSV with its header and no index column.
+def transcode(records: DataFrame, out_dir: str) -> int:
+    """Write each file's records as a UTF-8 CSV with its own header and no index column.
 
-    One folder per file (``file_id=N``), one file inside it, records in row
-    order. Writing a file again replaces its folder; nothing else under
-    ``out_dir`` is touched. Returns the header.
+    A record's bytes are already CSV, so each is decoded and written as it is,
+    with every field. One folder per file (``file_id=N``), one file inside it,
+    records in row order. Writing a file again replaces its folder; nothing else
+    under ``out_dir`` is touched. Returns the most fields a record can have.
     """
-    names = header_names(records)
-    data = decoded_records(records, len(names))
-    cols = [F.col("fields")[i].alias(n) for i, n in enumerate(names)]
-    (data.select("file_id", "row_no", *cols)
+    line = decode_windows1252(F.col("raw"))
+    (records.select(F.when(line == "", '""').otherwise(line).alias("value"), "file_id", "row_no")
      .repartition("file_id")
      .sortWithinPartitions("file_id", "row_no")
      .drop("row_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**UTF8_CSV_OPTIONS).partitionBy("file_id").csv(out_dir))
-    return names
+     .partitionBy("file_id").text(out_dir))
+    return widest(records)
 
 
-def read_transcoded(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    """The written files read back: (file_id, row_no, fields).
+def read_transcoded(spark: SparkSession, out_dir: str, width: int) -> DataFrame:
+    """The written files read back: (file_id, row_no, fields, header).
 
     Each file is read whole by one task (multi-line CSV), so line order within a
     file is the read order and gives row_no.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]
                           + [T.StructField("file_id", T.LongType())])
     df = spark.read.schema(schema).options(**UTF8_CSV_OPTIONS).csv(out_dir)
     order = Window.partitionBy("file_id").orderBy("_pos")
-    return (df.withColumn("_pos", F.monotonically_increasing_id())
-            .withColumn("row_no", F.row_number().over(order).cast("int"))
-            .select("file_id", "row_no",
-                    F.array(*[F.when(F.col(f"`{n}`") != "", F.col(f"`{n}`")) for n in names])
-                    .alias("fields")))
+    return with_headers(
+        df.withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("row_no", (F.row_number().over(order) - 1).cast("int"))
+        .select("file_id", "row_no",
+                F.array(*[F.when(F.col(f"c{i}") != "", F.col(f"c{i}")) for i in range(width)]).alias("fields")))
 
 
-def year_counts(csv_rows: DataFrame, names: list[str], year_col: str = YEAR_FIELD) -> DataFrame:
-    """Records per year from (file_id, row_no, fields) rows; missing or unreadable years count nowhere."""
-    return (csv_rows.select(year_number(F.col("fields")[names.index(year_col)]).alias("Year"))
+def year_text():
+    """The field under the header Year, by the header of the record's own file."""
+    return F.get("fields", F.array_position("header", F.lit(YEAR_FIELD)).cast("int") - 1)
+
+
+def year_counts(csv_rows: DataFrame) -> DataFrame:
+    """Records per year from rows with their headers; missing or unreadable years count nowhere."""
+    return (csv_rows.select(year_number(year_text()).alias("Year"))
             .where(F.col("Year").isNotNull())
             .groupBy("Year").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -74,17 +77,12 @@ def year_count_map(counts: DataFrame) -> DataFrame:
 
 def year_rejects(records: DataFrame) -> DataFrame:
     """Data records left out of the yearly counts, grouped by their raw Year text."""
-    names = header_names(records)
-    idx = names.index(YEAR_FIELD)
-    year_text = F.col("fields")[idx]
-    return (decoded_records(records, len(names))
-            .select(year_text.alias("year_text"))
+    return (decoded_records(records)
+            .select(year_text().alias("year_text"))
             .where(year_number(F.col("year_text")).isNull())
             .groupBy("year_text").agg(F.count(F.lit(1)).alias("records")))
 
 
 def preview(records: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` data records by (file_id, row_no), decoded."""
-    names = header_names(records)
-    return (decoded_records(records, len(names))
-            .orderBy("file_id", "row_no").limit(n))
+    return decoded_records(records).drop("header").orderBy("file_id", "row_no").limit(n)

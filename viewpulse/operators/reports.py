@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.functions import epoch_second, item_number, second_start, strip_outer_space
+from viewpulse.functions import epoch_second, item_number, period_start, second_start, strip_outer_space
 from viewpulse.operators.blocklist import KEY, blocked_keys, first_block_times
-from viewpulse.operators.joins import broadcast_if_small
 
 LATE_AFTER_SECONDS = 5
 
@@ -28,7 +27,7 @@ def clean_views_by_device_type(views: DataFrame, puts: DataFrame) -> DataFrame:
     runs on those, and null addresses are kept.
     """
     parts = views.groupBy("user_ip", "device_type").agg(F.count(F.lit(1)).alias("rows"))
-    keys = broadcast_if_small(blocked_keys(puts))
+    keys = blocked_keys(puts)
     kept = parts.join(keys, parts["user_ip"] == keys[KEY], "left_anti")
     return kept.groupBy("device_type").agg(F.sum("rows").cast("long").alias("views"))
 
@@ -36,7 +35,7 @@ def clean_views_by_device_type(views: DataFrame, puts: DataFrame) -> DataFrame:
 def hourly_views_by_device_type(views: DataFrame) -> DataFrame:
     """Views per UTC hour of event time and device type."""
     return (views.where(F.col("ts").isNotNull())
-            .groupBy(F.date_trunc("hour", "ts").alias("hour"), "device_type")
+            .groupBy(period_start("ts", 3600).alias("hour"), "device_type")
             .agg(F.count(F.lit(1)).alias("views")))
 
 
@@ -50,7 +49,7 @@ def views_per_second(views: DataFrame) -> DataFrame:
 def arrival_delay_profile(views: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per minute of arrival: rows, rows without event time, late rows and the largest delay."""
     delay_us = F.unix_micros("arrival_ts") - F.unix_micros("ts")
-    return (views.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute"))
+    return (views.groupBy(period_start("arrival_ts", 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("ts").isNull()).alias("null_ts"),
                  F.count_if(delay_us > late_after * 1_000_000).alias("late_rows"),
@@ -102,15 +101,20 @@ def unknown_item_views(views: DataFrame, catalog: DataFrame) -> DataFrame:
     Views are reduced to one row per distinct item text before the lookup.
     """
     per_text = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views"))
-    known = broadcast_if_small(catalog.select(F.col("item_id").alias("known_id")).distinct())
+    known = catalog.select(F.col("item_id").alias("known_id")).distinct()
     numbered = per_text.withColumn("item_no", item_number("item_id"))
     return (numbered.join(known, numbered["item_no"] == known["known_id"], "left_anti")
             .select("item_id", "views"))
 
 
 def sample_view_events(views: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; reproducible for a seed."""
-    return views.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row kept independently with probability ``fraction``.
+
+    ``views`` must come straight from files: a row is chosen by its place in its
+    file and the seed, so the sample does not depend on how the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return views.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def views_by_normalized_device_type(views: DataFrame) -> DataFrame:
@@ -137,16 +141,16 @@ def burst_senders(views: DataFrame, min_per_second: int = 3) -> DataFrame:
 def unblocked_burst_senders(views: DataFrame, puts: DataFrame, min_per_second: int = 3) -> DataFrame:
     """Burst senders that have no blocklist entry: bots the blocklist misses."""
     bursts = burst_senders(views, min_per_second)
-    keys = broadcast_if_small(blocked_keys(puts))
+    keys = blocked_keys(puts)
     return bursts.join(keys, bursts["user_ip"] == keys[KEY], "left_anti")
 
 
 def blocked_views_by_arrival_hour(views: DataFrame, puts: DataFrame) -> DataFrame:
     """Per hour of arrival: views, and views from addresses already blocked when they arrived."""
-    since = broadcast_if_small(first_block_times(puts))
+    since = first_block_times(puts)
     joined = views.join(since, views["user_ip"] == since[KEY], "left")
     blocked = F.col("blocked_since").isNotNull() & (F.col("blocked_since") <= F.col("arrival_ts"))
-    return (joined.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"))
+    return (joined.groupBy(period_start("arrival_ts", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("views"), F.count_if(blocked).alias("blocked_views")))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.schemas import RUN_LOG_DDL, RUN_LOG_USER_ID_MAX
+from viewpulse.workspace import new_folder
 
 # The checks in the order they are reported.
 CHECKS = ("null_custom_id", "null_timestamp", "null_user_id", "user_id_too_long")
@@ -42,8 +43,9 @@ def append_valid_runs(spark: SparkSession, rows: DataFrame, table: str,
                       failures_path: str) -> DataFrame:
     """Append the rows of every valid run; record failed runs and why. Returns the verdicts."""
     verdicts = validate_runs(rows)
-    verdicts.write.mode("append").parquet(failures_path + "_verdicts")
-    verdicts = spark.read.parquet(failures_path + "_verdicts")
+    path = new_folder(spark, "run-verdicts")
+    verdicts.write.parquet(path)
+    verdicts = spark.read.parquet(path)
     good = verdicts.where("ok").select("run_id")
     (rows.join(good, "run_id", "left_semi")
      .select("custom_id", "timestamp", "user_id")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions import epoch_second, item_number
-from viewpulse.operators.joins import broadcast_if_small
 
 WINDOW_SECONDS = 60
 BUCKET_SECONDS = 3600
@@ -126,7 +125,7 @@ def hot_item_alerts(views: DataFrame, threshold: int = ALERT_THRESHOLD,
 
 def alerts_with_description(alerts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Alerts with the catalog description of their item; one row per catalog match."""
-    cat = broadcast_if_small(catalog.select(F.col("item_id").alias("cat_item_id"), "description"))
+    cat = catalog.select(F.col("item_id").alias("cat_item_id"), "description")
     return (alerts.join(cat, alerts["item_id"] == cat["cat_item_id"], "left")
             .select("item_id", "ts", "items_count", "message", "description"))
 

@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewpulse.functions.columns import epoch_second
 from viewpulse.sinks.archive import view_json, write_jsonl_folders
 from viewpulse.sources import archive, catalog
 from viewpulse.sources.tables import load_table, view_events
 from viewpulse.workspace import new_folder
 
 ARRIVAL_FOLDER = "arrival_hour"
-NULL_PARTITION_KEY = "none"
+FILES_PER_HOUR = 8
 
 
 def write_view_archive(views: DataFrame, path: str) -> None:
@@ -21,10 +22,15 @@ def write_view_archive(views: DataFrame, path: str) -> None:
     All six fields are written (null fields omitted, times in ISO-8601 UTC with
     microseconds). Writing an hour again replaces its folder.
     """
+    hours = F.floor(epoch_second("arrival_ts") / 3600)
+    arrival_hour = F.concat_ws("-", F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("string"),
+                               F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))
+    # A few tasks share each hour, so that an hour has few files however many tasks read the views.
+    views = views.repartition(F.floor(hours), F.pmod(F.xxhash64("user_ip", "item_id"), F.lit(FILES_PER_HOUR)))
     lines = views.select(
         view_json(("device_id", "device_type", "item_id", "ts", "user_ip", "arrival_ts"))
         .alias("line"),
-        F.date_format("arrival_ts", "yyyy-MM-dd-HH").alias(ARRIVAL_FOLDER))
+        arrival_hour.alias(ARRIVAL_FOLDER))
     write_jsonl_folders(lines, "line", ARRIVAL_FOLDER, path)
 
 
@@ -44,10 +50,10 @@ def outbound_records(views: DataFrame, key: str = "user_ip") -> DataFrame:
     """View events as keyed JSON records for the event stream.
 
     The key is the address by default, so one client's events stay in order on
-    one shard; rows without an address share one fixed key.
+    one shard; rows without an address need no order and get keys of their own.
     """
     return views.select(
-        F.coalesce(F.col(key), F.lit(NULL_PARTITION_KEY)).alias("PartitionKey"),
+        F.coalesce(F.col(key), F.hex(F.xxhash64(*views.columns))).alias("PartitionKey"),
         view_json().alias("Data"))
 
 

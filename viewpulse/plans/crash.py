@@ -18,14 +18,14 @@ def _records(spark, data_dir):
     return load_table(spark, data_dir, "crash_csv")
 
 
-def transcode_step(spark: SparkSession, data_dir: str, out_dir: str) -> list[str]:
-    """Step 1: write each crash file as UTF-8 CSV; returns the header."""
+def transcode_step(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Step 1: write each crash file as UTF-8 CSV; returns the most fields of a record."""
     return crashes.transcode(_records(spark, data_dir), out_dir)
 
 
-def count_step(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
+def count_step(spark: SparkSession, out_dir: str, width: int) -> DataFrame:
     """Step 2: records per year, counted from the transcoded files."""
-    return crashes.year_counts(crashes.read_transcoded(spark, out_dir, names), names)
+    return crashes.year_counts(crashes.read_transcoded(spark, out_dir, width))
 
 
 def map_step(counts: DataFrame) -> DataFrame:
@@ -36,15 +36,15 @@ def map_step(counts: DataFrame) -> DataFrame:
 def transcode_crash_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the crash files as UTF-8 CSV and read the written records back."""
     out = new_folder(spark, "crash-utf8")
-    names = transcode_step(spark, data_dir, out)
-    return crashes.read_transcoded(spark, out, names)
+    width = transcode_step(spark, data_dir, out)
+    return crashes.read_transcoded(spark, out, width).drop("header")
 
 
 def crash_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash records per year, via the transcoded files."""
     out = new_folder(spark, "crash-utf8")
-    names = transcode_step(spark, data_dir, out)
-    return count_step(spark, out, names)
+    width = transcode_step(spark, data_dir, out)
+    return count_step(spark, out, width)
 
 
 def crash_year_count_map(spark: SparkSession, data_dir: str) -> DataFrame:

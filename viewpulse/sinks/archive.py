@@ -20,4 +20,4 @@ def write_jsonl_folders(df: DataFrame, line_col: str, folder_col: str, path: str
 
 def view_json(cols=("device_id", "device_type", "item_id", "ts", "user_ip")):
     """A view event as one JSON object; times in ISO-8601 UTC with microseconds, nulls omitted."""
-    return F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.to_json(F.struct(*cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"})

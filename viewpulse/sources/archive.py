@@ -2,8 +2,8 @@
 
 Every file under a prefix is read recursively as lines. A line that is empty or
 only white space gives no row; a line that is not a JSON object gives a row of
-nulls; otherwise each field is taken as text (a JSON number becomes its text)
-and ``ts`` is read as an ISO-8601 instant, null when unreadable. Parsing happens
+nulls; otherwise each field is taken as text (a JSON number becomes its text, and
+any other value that is not text is null) and ``ts`` is read as an ISO-8601 instant, null when unreadable. Parsing happens
 in built-in expressions, so one bad field nulls only itself.
 """
 
@@ -31,11 +31,14 @@ def parse_view_lines(lines: DataFrame, line: str = "line", with_arrival: bool =
     schema = VIEW_EVENT_TEXT if with_arrival else VIEW_TEXT
     text = F.col(line)
     kept = lines.where(F.length(F.regexp_replace(text, r"\s", "")) > 0)
-    obj = F.when(is_json_object(text), F.from_json(text, schema))
-    parsed = kept.select(*keep, obj.alias("o"))
+    kinds = ", ".join(f"{f.name} VARIANT" for f in schema.fields)
+    whole = is_json_object(text)
+    parsed = kept.select(*keep, F.when(whole, F.from_json(text, schema)).alias("o"),
+                         F.when(whole, F.from_json(text, kinds)).alias("kinds"))
     cols: list[Column] = []
     for name in VIEW_FIELDS + (("arrival_ts",) if with_arrival else ()):
-        c = F.col(f"o.{name}")
+        plain = F.schema_of_variant(F.col(f"kinds.{name}")).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL)")
+        c = F.when(plain, F.col(f"o.{name}"))
         cols.append((parse_instant(c) if name in ("ts", "arrival_ts") else c).alias(name))
     return parsed.select(*keep, *cols)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewpulse.schemas import ITEM_CATALOG
 
 # Tab-separated, double quotes around fields that need them (a doubled quote
-# inside), nothing trimmed, null as an empty field and an empty text as "".
+# inside), nothing trimmed, null as a control character and an empty text as "".
 TSV_OPTIONS = {
     "sep": "\t",
     "header": "true",
@@ -15,8 +15,7 @@ TSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\u0001",
     "encoding": "UTF-8",
 }
 
@@ -29,9 +28,9 @@ def export_catalog(catalog: DataFrame, path: str) -> None:
     is its natural size.
     """
     catalog.select("item_id", "description").coalesce(1).write.mode("errorifexists") \
-        .options(**TSV_OPTIONS).csv(path)
+        .options(**TSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def load_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalog TSV with the catalog schema; the header is not a row."""
-    return spark.read.schema(ITEM_CATALOG).options(**TSV_OPTIONS, multiLine="true").csv(path)
+    return spark.read.schema(ITEM_CATALOG).options(**TSV_OPTIONS, multiLine="true", emptyValue="").csv(path)

@@ -2,8 +2,7 @@
 
 The raw form is one row per CSV record: (file_id, row_no, raw bytes), row 0
 being the header. Records are decoded and split with built-in expressions; the
-header gives the field names, as Spark's own CSV reader takes them from the
-first line.
+header of each file names the fields of that file alone.
 """
 
 from __future__ import annotations
@@ -12,25 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.csvtext import (
-    CP1252_HIGH_BYTES, CP1252_HIGH_CHARS, CSV_OPTIONS, csv_fields, csv_header_names,
-    decode_windows1252,
+    CP1252_HIGH_BYTES, CP1252_HIGH_CHARS, CSV_OPTIONS, csv_fields, decode_windows1252,
 )
 
 
-def header_names(records: DataFrame) -> list[str]:
-    """Field names from the header record of the first file (one row to the driver)."""
-    first = (records.where(F.col("row_no") == 0).orderBy("file_id").limit(1)
-             .select(decode_windows1252(F.col("raw")).alias("h")).collect())
-    if not first:
-        raise ValueError("no header record")
-    return csv_header_names(first[0]["h"])
+def widest(records: DataFrame) -> int:
+    """An upper bound of the number of fields in any record: its commas outside quotes, and one."""
+    bare = F.regexp_replace(decode_windows1252(F.col("raw")), r'"[^"]*"', "")
+    return (records.agg(F.max(F.regexp_count(bare, F.lit(",")))).first()[0] or 0) + 1
 
 
-def decoded_records(records: DataFrame, width: int) -> DataFrame:
-    """Data records (row_no > 0) as (file_id, row_no, fields) in header order."""
-    return (records.where(F.col("row_no") > 0)
-            .select("file_id", "row_no",
-                    csv_fields(decode_windows1252(F.col("raw")), width).alias("fields")))
+def with_headers(rows: DataFrame) -> DataFrame:
+    """Data records with their own file's header.
+
+    ``rows`` is (file_id, row_no, fields), row 0 of each file being its header.
+    ``fields`` keeps every value of the record and is at least as long as the
+    header; ``header`` is null for a file without one.
+    """
+    last = lambda values: F.coalesce(F.array_max(F.transform(
+        values, lambda v, i: F.when(v.isNotNull(), i + 1))), F.lit(0))
+    headers = (rows.where("row_no = 0").groupBy("file_id").agg(F.any_value("fields").alias("header"))
+               .withColumn("header", F.slice("header", F.lit(1), last(F.col("header")))))
+    width = F.greatest(last(F.col("fields")), F.coalesce(F.array_size("header"), F.lit(0)))
+    return (rows.where("row_no > 0").join(headers, "file_id", "left")
+            .select("file_id", "row_no", F.slice("fields", F.lit(1), width).alias("fields"), "header"))
+
+
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Data records (row_no > 0) as (file_id, row_no, fields, header)."""
+    return with_headers(records.select(
+        "file_id", "row_no", csv_fields(decode_windows1252(F.col("raw")), widest(records)).alias("fields")))
 
 
 def read_windows1252_csv(spark, path: str, header: bool = True):

@@ -7,7 +7,6 @@ micro-batch id): a replayed micro-batch rewrites its own folder and nothing else
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,6 @@ from viewpulse.functions.columns import epoch_second
 from viewpulse.operators.activity import DEFAULT_MAX_RATE, is_bot_rate
 from viewpulse.operators.blocklist import KEY, BlocklistStore, first_block_times
 from viewpulse.operators.ingest import CLEAN_COLUMNS, classify_records
-from viewpulse.operators.joins import broadcast_if_small
 from viewpulse.operators.trending import (
     ALERT_THRESHOLD, BUCKET_SECONDS, WINDOW_SECONDS, alert_columns,
 )
@@ -170,11 +168,11 @@ def suspicious_ips(views: DataFrame, updates: str, blocklist_path: str, checkpoi
 
     def record(batch: DataFrame, epoch: int) -> None:
         replace_partitions(_with_epoch(batch, epoch), updates, "epoch")
-        written = batch.sparkSession.read.parquet(updates).where(F.col("epoch") == epoch)
+        written = (batch.sparkSession.read.schema(_with_epoch(batch, epoch).schema).parquet(updates)
+                   .where(F.col("epoch") == epoch))
         hot = written.withColumn("ts_diff", F.col("last_sec") - F.col("first_sec")) \
             .where(is_bot_rate("number_of_events", "ts_diff", max_rate))
-        store.put_new_keys(hot, STREAM_DETECTOR_NAME,
-                           put_ts=dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+        store.put_new_keys(hot, STREAM_DETECTOR_NAME)
 
     return _start(_activity_updates(views), checkpoint, mode="update", batch_fn=record, **kw)
 
@@ -207,7 +205,7 @@ def drop_blocklisted(views: DataFrame, blocklist_path: str, archive: str, checkp
     store = BlocklistStore(views.sparkSession, blocklist_path)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        since = broadcast_if_small(first_block_times(store.versions()))
+        since = first_block_times(store.versions())
         joined = batch.join(since, batch["user_ip"] == since[KEY], "left")
         kept = joined.where(F.col("blocked_since").isNull()
                             | (F.col("blocked_since") > F.col("arrival_ts")))
@@ -244,7 +242,10 @@ def clean_ingest(batches: DataFrame, blocklist_path: str, out_dir: str, checkpoi
     def write(batch: DataFrame, epoch: int) -> None:
         classified = _with_epoch(classify_records(ingest_records(batch), store.versions()), epoch)
         replace_partitions(classified, f"{out_dir}/records", "epoch")
-        written = batch.sparkSession.read.parquet(f"{out_dir}/records").where(F.col("epoch") == epoch)
+        if not path_exists(batch.sparkSession, f"{out_dir}/records"):
+            return  # only empty envelopes so far
+        written = (batch.sparkSession.read.schema(classified.schema).parquet(f"{out_dir}/records")
+                   .where(F.col("epoch") == epoch))
         replace_partitions(written.where(F.col("status") == "archived")
                            .select(F.col("payload").alias("value"), "epoch"),
                            f"{out_dir}/archive", "epoch", fmt="text")
