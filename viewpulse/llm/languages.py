@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.sampling import bounded_sample
+
 GRAMS, BUCKET_BITS, WIDTH = (2, 3, 4), 15, 16
 #: Labelled documents that the model learns from at most, and the characters taken from each.
 SAMPLE, SNIPPET = 6000, 600
@@ -109,9 +111,9 @@ def name_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     """
     length = F.char_length(text_col)
     begin = (F.pmod(F.xxhash64(id_col), F.greatest(length - SNIPPET, F.lit(1))) + 1).cast("int")
-    sample = (labelled.where(F.col(label_col).isNotNull() & (length > 0))
-              .orderBy(F.xxhash64(F.lit(SEED), id_col), id_col).limit(SAMPLE)
-              .select(F.substr(text_col, begin, F.lit(SNIPPET)).alias("text"), F.col(label_col).alias("lang")).collect())
+    snippets = (labelled.where(F.col(label_col).isNotNull() & (length > 0))
+                .select(F.col(id_col).alias("id"), F.substr(text_col, begin, F.lit(SNIPPET)).alias("text"), F.col(label_col).alias("lang")))
+    sample = bounded_sample(snippets, SAMPLE, "id").collect()
     model = docs.sparkSession.sparkContext.broadcast(
         tuple(train([r["text"] for r in sample], [r["lang"] for r in sample])) if sample else None)
 
