@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.sampling import bounded_sample
+
 #: Severity runs from 0 (clean) to this grade.
 GRADES = 3
 #: Labelled documents that the model learns from at most, and the longest text among them.
@@ -97,9 +99,9 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     grade that is more likely reached than not) and ``toxic`` (grade 1 or more).
     Null and wordless texts are clean, as is every text when no label says toxic.
     """
+    known = bounded_sample(labels.where("toxic IS NOT NULL").select(id_col, F.col("toxic").alias("label")), SAMPLE, id_col)
     sample = (docs.select(id_col, F.col(text_col).alias("text")).where(F.char_length("text").between(1, LONGEST))
-              .join(labels.where("toxic IS NOT NULL").select(id_col, F.col("toxic").alias("label")), id_col)
-              .orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE).select("text", "label").collect())
+              .join(F.broadcast(known), id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE).select("text", "label").collect())
     model = train([r["text"] for r in sample], [r["label"] for r in sample]) if any(r["label"] for r in sample) else None
 
     def grade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

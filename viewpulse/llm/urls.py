@@ -14,6 +14,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.sampling import bounded_sample
+
 #: (rule, verdict): a host with its subdomains, and the start of a path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block"))
@@ -59,8 +61,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     text = F.concat(F.lit("^"), "host", "path", F.lit("$"))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
     table = (ruled.where("fit IS NOT NULL").select("host", "path", (F.col("fit.verdict") == "block").cast("double").alias("label"))
-             .distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(LABELLED))
-    labelled = hashing.transform(table.withColumn("grams", grams(text))).select("features", "label").cache()
+             .distinct())
+    labelled = hashing.transform(bounded_sample(table, LABELLED, "host", "path").withColumn("grams", grams(text))).select("features", "label").cache()
     seen = [r[0] for r in labelled.select("label").distinct().collect()]
     if len(seen) == 2:
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(labelled)
