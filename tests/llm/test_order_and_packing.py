@@ -64,11 +64,11 @@ ODD_SPACES = [None, "", " ", "  ", "a b", " a  b", "a   b \n c\n\n d", "x \u00a0
 
 def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     rng = random.Random(9)
-    texts = ODD_SPACES + ["".join(rng.choice("ab \n\t.1é'\u2003") for _ in range(200)) for _ in range(60)] + ["word " * n for n in (2046, 2047, 2048, 5000)]
+    texts = ODD_SPACES + ["".join(rng.choice("ab \n\t.1é'\u2003") for _ in range(200)) for _ in range(60)] + ["word " * n for n in (2046, 2047, 2048, 5000)] + [
+        "a" + " " * 20_000 + "b" + "\n" * 15_000, " " * 1_000_000 + "<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack_documents(docs, token_ranks(), keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in pieces), "<u4").tolist()

@@ -11,13 +11,13 @@ document then finds its pattern from its rank among those of its length.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,44 +30,37 @@ LENGTH, END_ID = 2048, 1
 UNIT = 8
 #: How much patterns are priced by earlier prices, and how near its bound the program may stop.
 SMOOTH, CLOSE = 0.85, 1e-3
-#: Words whose tokens each task remembers.
-REMEMBERED = 400_000
 #: How the vocabulary's tokenizer splits text before merging bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class Encoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words seen before.
+#: The one special token: texts that spell it out get its id.
+SPECIAL = {"<|endoftext|>": 50256}
+#: Runs of white space so long that the splitting pattern would run out of stack.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{10000,}+)")
 
-    The tokenizer never joins a space and the word after it to what stands
-    before, so a text can be encoded word by word.
-    """
+
+class Encoder:
+    """Token ids of whole texts as little-endian 32-bit bytes."""
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                        mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}).encode_ordinary
-        self.known: dict[str, bytes] = {}
-        self.odd_space = regex.compile(r" (?=\s|$)")
+        self.coding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens=SPECIAL,
+                                        mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
+        return np.array(self.coding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
-        if self.odd_space.search(text):
-            first, *words = regex.split(r" (?=\S)", text)
-        else:
-            first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self.plain(first) + b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self.plain(" " + w)
-            return self.plain(first) + b"".join(map(known.__getitem__, words))
+        if len(text) < 10000:
+            return self.plain(text)
+        first, *rest = LONG_SPACE.split(text)
+        ids = [self.plain(first)]
+        for space, after in zip(rest[::2], rest[1::2]):
+            # The last white space before a word belongs to what follows it.
+            cut = len(space) - bool(after)
+            ids += self.plain(space[:cut]), self.plain(space[cut:] + after)
+        return b"".join(ids)
 
 
 def cut_documents(docs: DataFrame, ranks: bytes, keep_ids: bool, id_col: str, text_col: str) -> DataFrame:
@@ -179,7 +172,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     followed by the end id. Returns one row per piece: the id, ``start`` and
     ``length`` in the document, ``ids_crc32`` and, with ``keep_ids``, ``ids``
     (32-bit little-endian), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
-    sequence. Null and empty texts hold the end id alone. Ids should be unique:
+    sequence. Null and empty texts hold the end id alone; a text that spells out
+    the special token gets its id. Ids should be unique:
     rows are ranked by them.
     """
     spark = docs.sparkSession
