@@ -7,32 +7,25 @@ micro-batch id): a replayed micro-batch rewrites its own folder and nothing else
 
 from __future__ import annotations
 
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewpulse.streaming import trailing_state
-from viewpulse.workspace import path_exists
-
-from viewpulse.functions.columns import epoch_second
+from viewpulse.functions.columns import epoch_second, item_number
 from viewpulse.operators.activity import DEFAULT_MAX_RATE, is_bot_rate
 from viewpulse.operators.blocklist import KEY, BlocklistStore, first_block_times
 from viewpulse.operators.ingest import CLEAN_COLUMNS, classify_records
-from viewpulse.operators.trending import (
-    ALERT_THRESHOLD, BUCKET_SECONDS, WINDOW_SECONDS, alert_columns,
-)
-from viewpulse.functions.columns import item_number
+from viewpulse.operators.trending import ALERT_THRESHOLD, WINDOW_SECONDS, alert_columns
 from viewpulse.plans.ingest import count_alerts
 from viewpulse.sinks.archive import view_json
 from viewpulse.sinks.tables import replace_partitions
 from viewpulse.sources.envelopes import DECODED_INGEST_COLUMNS, count_records, ingest_records
-from viewpulse.streaming.trailing_state import (
-    OUTPUT_SCHEMA, STATE_SCHEMA, make_trailing_state_fn,
-)
+from viewpulse.streaming.closing import closed_trailing_counts, closed_windows
+from viewpulse.workspace import path_exists
 
 LATE_AFTER_SECONDS = 5
+#: Size of the distinct-address sketches, as a power of two; about 1 % standard error.
+SKETCH_BITS = 14
 STREAM_DETECTOR_NAME = "stream-rate-detector"
 ALL_FIELDS = ("device_id", "device_type", "item_id", "ts", "user_ip", "arrival_ts")
 
@@ -60,12 +53,6 @@ def _with_epoch(df: DataFrame, epoch: int) -> DataFrame:
     return df.withColumn("epoch", F.lit(epoch).cast("long"))
 
 
-def on_time(late_after: int = LATE_AFTER_SECONDS):
-    """A view is on time when it has an event time and arrived at most ``late_after`` s after it."""
-    delay = F.unix_micros("arrival_ts") - F.unix_micros("ts")
-    return F.col("ts").isNotNull() & (delay <= late_after * 1_000_000)
-
-
 # ---------------------------------------------------------------- running totals
 
 def views_by_device_type(views: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -274,87 +261,65 @@ def count_envelope_alerts(envelopes: DataFrame, out_dir: str, checkpoint: str,
     return _start(envelopes, checkpoint, batch_fn=write, **kw)
 
 
-# ---------------------------------------------------------------- event-time windows
+# ---------------------------------------------------------------- event-time results
+
+def _start_closing(views: DataFrame, out: str, checkpoint: str, closed, **kw) -> StreamingQuery:
+    """Write ``closed(batch, epoch, root)`` to one folder of ``out`` per micro-batch."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        closed(batch, epoch, f"{checkpoint}/carried").write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
-def _on_time_with_ts_watermark(views: DataFrame, late_after: int) -> DataFrame:
-    # Every on-time view has ts >= (latest arrival so far) - late_after, so a
-    # watermark one second behind that never drops an on-time view.
-    return views.withWatermark("ts", f"{late_after + 1} seconds").where(on_time(late_after))
+    return _start(views, checkpoint, batch_fn=write, **kw)
 
 
 def tumbling_item_counts(views: DataFrame, out: str, checkpoint: str, seconds: int = 10,
                          late_after: int = LATE_AFTER_SECONDS, **kw) -> StreamingQuery:
     """Views per item per ten-second window, appended once the window has closed."""
-    counts = (_on_time_with_ts_watermark(views, late_after)
-              .where(F.col("item_id").isNotNull())
-              .groupBy(F.window("ts", f"{seconds} seconds").alias("w"), "item_id")
-              .agg(F.count(F.lit(1)).alias("views"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "item_id", "views"))
-    return _start(counts, checkpoint, path=out, **kw)
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        return closed_windows(batch.where(F.col("item_id").isNotNull()), epoch, root, late_after,
+                              f"{seconds} seconds", ["item_id"],
+                              [F.count(F.lit(1)).alias("views")], [F.sum("views").alias("views")])
+
+    return _start_closing(views, out, checkpoint, closed, **kw)
 
 
 def approx_distinct_ips_hourly(views: DataFrame, out: str, checkpoint: str,
-                               late_after: int = LATE_AFTER_SECONDS, rsd: float = 0.01,
-                               **kw) -> StreamingQuery:
+                               late_after: int = LATE_AFTER_SECONDS, **kw) -> StreamingQuery:
     """Estimated distinct addresses and exact views per event-time hour, once closed."""
-    counts = (_on_time_with_ts_watermark(views, late_after)
-              .groupBy(F.window("ts", "1 hour").alias("w"))
-              .agg(F.approx_count_distinct("user_ip", rsd).alias("ips_estimate"),
-                   F.count(F.lit(1)).alias("views"))
-              .select(F.col("w.start").alias("hour"), "ips_estimate", "views"))
-    return _start(counts, checkpoint, path=out, **kw)
-
-
-def trailing_item_counts_stream(views: DataFrame, late_after: int = LATE_AFTER_SECONDS,
-                                window: int = WINDOW_SECONDS,
-                                bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Trailing counts of on-time views as a stream, each row emitted once final.
-
-    The watermark follows arrival time: once views up to arrival A have been
-    seen, any later on-time view has ts >= A - late_after. Views go through the
-    state keyed by (item, hour bucket), with the last window of each hour copied
-    forward; views without an item are emitted at once with count 0.
-    """
-    # The state function is shipped by value, so executors need numpy and pandas
-    # but not this package.
-    cloudpickle.register_pickle_by_value(trailing_state)
-    kept = views.withWatermark("arrival_ts", f"{late_after} seconds").where(on_time(late_after))
-    keyed = kept.select(
-        "device_id", "device_type", "item_id", F.unix_micros("ts").alias("ts_us"), "user_ip",
-        F.unix_micros("arrival_ts").alias("arrival_us"), "arrival_ts",
-        epoch_second("ts").alias("sec"))
-    own = F.floor(F.col("sec") / F.lit(bucket_seconds)).cast("long")
-    # A view of the last `window` seconds of a bucket also goes, count-only, to the next.
-    copies = F.when(F.col("sec") - own * F.lit(bucket_seconds) >= F.lit(bucket_seconds - window),
-                    F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = (keyed.select("*", F.explode(copies).alias("halo"))
-              .withColumn("bucket", own + F.col("halo")).drop("sec"))
-    counted = spread.groupBy("item_id", "bucket").applyInPandasWithState(
-        make_trailing_state_fn(window, bucket_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        "EventTimeTimeout")
-    return counted.select(
-        "device_id", "device_type", "item_id", F.timestamp_micros("ts_us").alias("ts"), "user_ip",
-        F.timestamp_micros("arrival_us").alias("arrival_ts"), "items_count")
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        hours = closed_windows(batch, epoch, root, late_after, "1 hour", [],
+                               [F.hll_sketch_agg("user_ip", SKETCH_BITS).alias("ips"), F.count(F.lit(1)).alias("views")],
+                               [F.hll_union_agg("ips").alias("ips"), F.sum("views").alias("views")])
+        return hours.select(F.col("window_start").alias("hour"),
+                            F.hll_sketch_estimate("ips").alias("ips_estimate"), "views")
+
+    return _start_closing(views, out, checkpoint, closed, **kw)
 
 
 def trailing_item_counts(views: DataFrame, out: str, checkpoint: str,
                          late_after: int = LATE_AFTER_SECONDS, **kw) -> StreamingQuery:
     """Continuous trailing counts appended to a Parquet table."""
-    return _start(trailing_item_counts_stream(views, late_after), checkpoint, path=out, **kw)
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        return closed_trailing_counts(batch, epoch, root, late_after, WINDOW_SECONDS)
+
+    return _start_closing(views, out, checkpoint, closed, **kw)
+
+
+def _typed_counts(counted: DataFrame) -> DataFrame:
+    return (counted.where(F.col("item_id").isNotNull())
+            .select(item_number("item_id").alias("item_id"), "ts",
+                    F.col("items_count").cast("int").alias("items_count")))
 
 
 def hot_item_alerts(views: DataFrame, out: str, checkpoint: str,
                     late_after: int = LATE_AFTER_SECONDS, threshold: int = ALERT_THRESHOLD,
                     **kw) -> StreamingQuery:
     """Continuous hot-item alerts appended to an alerts table."""
-    counted = trailing_item_counts_stream(views, late_after)
-    alerts = (counted.where(F.col("item_id").isNotNull() & (F.col("items_count") > threshold))
-              .select(item_number("item_id").alias("item_id"), "ts",
-                      F.col("items_count").cast("int").alias("items_count"))
-              .where(F.col("item_id").isNotNull())
-              .select("item_id", "ts", "items_count", *alert_columns("item_id", "items_count")))
-    return _start(alerts, checkpoint, path=out, **kw)
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        counted = closed_trailing_counts(batch, epoch, root, late_after, WINDOW_SECONDS)
+        return (_typed_counts(counted.where(F.col("items_count") > threshold)).where(F.col("item_id").isNotNull())
+                .select("item_id", "ts", "items_count", *alert_columns("item_id", "items_count")))
+
+    return _start_closing(views.select("item_id", "ts", "arrival_ts"), out, checkpoint, closed, **kw)
 
 
 def ordered_item_counts(views: DataFrame, out: str, checkpoint: str,
@@ -362,16 +327,10 @@ def ordered_item_counts(views: DataFrame, out: str, checkpoint: str,
     """Typed trailing counts, each micro-batch written ordered by time, then count descending.
 
     A stream cannot be sorted as a whole, so the order holds within each
-    micro-batch: its rows go to ``epoch=N`` (replaced on replay), range-sorted
-    across files in name order.
+    micro-batch: its rows are range-sorted across files in name order.
     """
-    counted = trailing_item_counts_stream(views, late_after)
-    typed = (counted.where(F.col("item_id").isNotNull())
-             .select(item_number("item_id").alias("item_id"), "ts",
-                     F.col("items_count").cast("int").alias("items_count")))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        (batch.orderBy(F.col("ts").asc(), F.col("items_count").desc())
-         .write.mode("overwrite").parquet(f"{out}/epoch={epoch}"))
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        counted = closed_trailing_counts(batch, epoch, root, late_after, WINDOW_SECONDS)
+        return _typed_counts(counted).orderBy(F.col("ts").asc(), F.col("items_count").desc())
 
-    return _start(typed, checkpoint, batch_fn=write, **kw)
+    return _start_closing(views.select("item_id", "ts", "arrival_ts"), out, checkpoint, closed, **kw)
