@@ -53,7 +53,7 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ("view_events", "archive_lines", "ingest_batches", "count_envelopes", "blocklist_puts",
+TABLES = ("view_events", "archive_lines", "ingest_batches", "count_envelopes", "blocklist_puts", "address_reviews",
           "item_catalog", "crash_csv", "run_log_inserts")
 
 

@@ -40,6 +40,9 @@ CASES = [
     (V.unblocked_burst_senders, V.UNBLOCKED_BURST_SENDERS_SQL),
     (V.blocked_views_by_arrival_hour, V.BLOCKED_VIEWS_BY_ARRIVAL_HOUR_SQL),
     (V.catalog_revisions, V.CATALOG_REVISIONS_SQL),
+    (V.client_visits, V.CLIENT_VISITS_SQL),
+    (V.item_spikes, V.ITEM_SPIKES_SQL),
+    (V.bot_rule_tuning, V.BOT_RULE_TUNING_SQL),
 ]
 
 

@@ -176,3 +176,29 @@ def tumbling_item_counts(views: DataFrame, seconds: int = 10) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "item_id", "views"))
+
+
+def item_spikes(views: DataFrame, min_views: int = 10, minutes: int = 60, deviations: int = 3) -> DataFrame:
+    """Minutes in which an item's views jump far above its own past hour.
+
+    A minute counts if it has ``min_views`` or more and lies more than
+    ``deviations`` standard deviations above the average of the ``minutes``
+    before it, in which minutes without views count 0. The first ``minutes`` of
+    the data have no full past and give no rows. The test compares whole numbers
+    (sums and sums of squares), so it does not depend on rounding.
+    """
+    per_minute = (views.where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+                  .groupBy("item_id", F.floor(epoch_second("ts") / 60).alias("m"))
+                  .agg(F.count(F.lit(1)).alias("views")))
+    past = Window.partitionBy("item_id").orderBy("m").rangeBetween(-minutes, -1)
+    whole = F.col("views").cast("decimal(18,0)")
+    total = F.coalesce(F.sum("views").over(past), F.lit(0))
+    squares = F.coalesce(F.sum((whole * whole).cast("decimal(28,0)")).over(past), F.lit(0))
+    compared = (per_minute.withColumn("total", total).withColumn("squares", squares)
+                .withColumn("above", (F.col("views") * minutes - F.col("total")).cast("decimal(18,0)")))
+    spread = F.col("squares") * minutes - F.col("total").cast("decimal(18,0)") * F.col("total").cast("decimal(18,0)")
+    return (compared.where((F.col("views") >= min_views) & (F.col("above") > 0)
+                           & (F.col("above") * F.col("above") > spread * deviations ** 2)
+                           & (F.col("m") >= per_minute.agg(F.min("m")).scalar() + minutes))
+            .select("item_id", F.timestamp_seconds(F.col("m") * 60).alias("minute"), "views",
+                    (F.col("total") / minutes).alias("baseline")))

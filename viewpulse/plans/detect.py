@@ -44,6 +44,13 @@ def scan_archive(spark: SparkSession, prefix: str, blocklist_path: str,
     return flagged, rows_read
 
 
+def scan_report(spark: SparkSession, prefix: str, blocklist_path: str,
+                max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
+    """Run :func:`scan_archive` and report the rows it read and the addresses it flagged, in one row."""
+    flagged, rows_read = scan_archive(spark, prefix, blocklist_path, max_rate)
+    return flagged.agg(F.lit(rows_read).cast("long").alias("rows_read"), F.count(F.lit(1)).alias("flagged"))
+
+
 def scan_folders(spark: SparkSession, root: str, folders: list[str], state_dir: str,
                  blocklist_path: str, max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
     """Run the scan folder by folder, carrying per-address state between runs.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.operators import activity, approx, behaviour, blocklist, reports, trending
+from viewpulse.operators import activity, approx, behaviour, blocklist, reports, reviews, trending, visits
 from viewpulse.plans.sqlparts import item_no, naive_utc, sec, trunc_utc
 from viewpulse.schemas import ALERT
 from viewpulse.sinks.tables import append_table
@@ -549,3 +549,60 @@ FROM item_catalog GROUP BY item_id HAVING count(*) > 1
 def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog items with more than one row; each such row doubles an alert's description rows."""
     return reports.catalog_revisions(load_table(spark, data_dir, "item_catalog"))
+
+
+_CLIENT_VISITS_BODY = """
+WITH v AS (SELECT user_ip, ts, item_id, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS pause
+           FROM view_events WHERE ts IS NOT NULL AND user_ip IS NOT NULL
+           WINDOW w AS (PARTITION BY user_ip ORDER BY ts)),
+n AS (SELECT *, sum(CASE WHEN pause <= 300000000 THEN 0 ELSE 1 END)
+                OVER (PARTITION BY user_ip ORDER BY ts) AS visit FROM v)
+SELECT user_ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS views,
+       count(DISTINCT item_id) AS items
+FROM n GROUP BY user_ip, visit
+"""
+CLIENT_VISITS_SQL = naive_utc(_CLIENT_VISITS_BODY, 'visit_start', 'visit_end')
+
+
+def client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's visits, parted by pauses of over five minutes: length, views and items."""
+    return visits.client_visits(_views(spark, data_dir))
+
+
+_ITEM_SPIKES_BODY = f"""
+WITH c AS (SELECT item_id, {sec('ts')} // 60 AS m, count(*) AS views FROM view_events
+           WHERE ts IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT a.item_id, a.m, a.views, coalesce(sum(p.views), 0) AS s, coalesce(sum(p.views * p.views), 0) AS q
+      FROM c a LEFT JOIN c p ON p.item_id = a.item_id AND p.m BETWEEN a.m - 60 AND a.m - 1
+      GROUP BY 1, 2, 3)
+SELECT item_id, to_timestamp(m * 60) AS minute, views, s / 60 AS baseline FROM b
+WHERE views >= 10 AND 60 * views > s AND (60 * views - s) * (60 * views - s) > 9 * (60 * q - s * s)
+  AND m >= (SELECT min(m) FROM c) + 60
+"""
+ITEM_SPIKES_SQL = naive_utc(_ITEM_SPIKES_BODY, 'minute')
+
+
+def item_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which an item is viewed far more than in its own past hour."""
+    return trending.item_spikes(_views(spark, data_dir))
+
+
+BOT_RULE_TUNING_SQL = f"""
+WITH r AS (SELECT user_ip, verdict FROM address_reviews
+           WHERE user_ip IS NOT NULL AND verdict IN ('bot', 'human')
+           QUALIFY row_number() OVER (PARTITION BY user_ip ORDER BY reviewed_ts DESC NULLS LAST, review_id DESC) = 1),
+j AS (SELECT verdict = 'bot' AS bot, CASE WHEN ts_diff > 0 THEN number_of_events / ts_diff END AS rate
+      FROM ({IP_ACTIVITY_SQL}) JOIN r USING (user_ip)),
+c AS (SELECT x.max_rate, count(*) FILTER (WHERE bot AND rate > x.max_rate) AS bots_flagged,
+             count(*) FILTER (WHERE bot AND NOT coalesce(rate > x.max_rate, false)) AS bots_passed,
+             count(*) FILTER (WHERE NOT bot AND rate > x.max_rate) AS humans_flagged,
+             count(*) FILTER (WHERE NOT bot AND NOT coalesce(rate > x.max_rate, false)) AS humans_passed
+      FROM (SELECT unnest([0.05, 0.1, 0.2, 0.5, 1, 2, 5])::DOUBLE AS max_rate) x LEFT JOIN j ON true GROUP BY 1)
+SELECT *, bots_flagged / nullif(bots_flagged + humans_flagged, 0) AS precision,
+       bots_flagged / nullif(bots_flagged + bots_passed, 0) AS recall FROM c
+"""
+
+
+def bot_rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bots and people the rate rule flags at several limits, by the abuse desk's verdicts."""
+    return reviews.bot_rule_tuning(_views(spark, data_dir), load_table(spark, data_dir, "address_reviews"))

@@ -182,6 +182,11 @@ def archive_views(views: DataFrame, archive: str, checkpoint: str, **kw) -> Stre
     return _start(views, checkpoint, batch_fn=write, **kw)
 
 
+def store_views(views: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Append every view to a Parquet table."""
+    return _start(views, checkpoint, path=out, **kw)
+
+
 def drop_blocklisted(views: DataFrame, blocklist_path: str, archive: str, checkpoint: str,
                      **kw) -> StreamingQuery:
     """Drop views from addresses blocked at or before their arrival; archive the rest.
