@@ -35,15 +35,25 @@ def test_shards_are_even_gapless_and_keep_every_row(spark):
     assert sharding.write_shards(docs.limit(0), new_folder(spark, "test")).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.2, "c": 0.3}, {"a": 1, "b": 1}, {"a": 97, "b": 2, "c": 1}])
-def test_a_cycle_stays_within_one_block_of_the_targets(weights):
-    shares = mixing.cycle_shares(weights, 100)
-    order = sorted((t, s) for s, slots in mixing.cycle_order(shares).items() for t in slots)
-    assert [t for t, _ in order] == list(range(100))
-    served = Counter()
-    for t, s in order:
+@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.2, "c": 0.3}, {"a": 1, "b": 1}, {"a": 97, "b": 2, "c": 1},
+                                     {"a": 1, "b": 0.0001, "c": 0.7}, {i: 1 + i % 7 for i in range(1500)}])
+def test_sources_stay_within_one_block_of_the_given_weights(weights):
+    total, slots = sum(weights.values()), 60_000
+    share = np.array([w / total for w in weights.values()])
+    served = np.zeros(len(share))
+    order = mixing.serve_blocks(list(weights.values()), [int(x * slots) + 2 for x in share])
+    for t, (s, k) in zip(range(1, slots - 1), order):
+        assert k == served[s]
         served[s] += 1
-        assert all(abs(served[x] - shares[x] * (t + 1) / 100) < 1 for x in shares)
+        if t % 97 == 0 or len(share) < 9:
+            assert np.abs(served - share * t).max() < 1 + 1e-6
+
+
+def test_sources_that_run_out_leave_the_others_in_proportion():
+    order = list(mixing.serve_blocks([1, 2, 4], [10, 500, 400]))
+    assert sorted(order) == [(s, k) for s, n in enumerate([10, 500, 400]) for k in range(n)]
+    late = Counter(s for s, _ in order[100:400])
+    assert late[0] == 0 and abs(late[2] - 200) <= 2
 
 
 def test_mixing_gives_every_block_its_own_slot(spark):

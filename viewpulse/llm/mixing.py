@@ -4,72 +4,93 @@ Each source is cut into blocks of equal size. A source with weight w should have
 had w·t of its blocks by time t, so its k-th block is released at k/w and due at
 (k+1)/w. Serving the released block that is due first keeps every source within
 one block of its target at all times (the Pfair scheduling of Baruah et al.,
-1996). Weights are fractions of a fixed cycle, so the order within one cycle is
-worked out once and every row finds its own place in it. When a source runs out,
-the others continue in their proportions.
+1996). When a source runs out, time passes faster for the others, which continue
+in their proportions (the fair queueing of Bennett and Zhang, 1996).
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, islice
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.ranks import place_rows
 from viewpulse.workspace import new_folder
 
-#: Time slots of a cycle; weights are rounded to fractions of it.
-CYCLE = 1000
 BLOCK_BYTES = 1 << 16
-
-
-def cycle_shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
-    """Slots of a cycle for each source by largest remainders, at least one each."""
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_order(shares: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks get in one cycle, earliest deadline first."""
-    cycle = sum(shares.values())
-    releases: list[list[tuple[int, str]]] = [[] for _ in range(cycle)]
-    for s, n in shares.items():
-        for k in range(n):
-            releases[k * cycle // n].append((-(-(k + 1) * cycle // n), s))
-    ready: list[tuple[int, str]] = []
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for t, released in enumerate(releases):
-        for job in released:
-            heapq.heappush(ready, job)
-        slots[heapq.heappop(ready)[1]].append(t)
-    return slots
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float],
-             cycle: int = CYCLE) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Stretches of constant weights: (source, first block, blocks, start slot, cycle length, slots in a cycle)."""
-    left, done, start, rows = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        slots = cycle_order(cycle_shares({s: weights[s] for s in left}, cycle))
-        at = {s: (n - 1) // len(slots[s]) * cycle + slots[s][(n - 1) % len(slots[s])] for s, n in left.items()}
-        end = min(at.values()) + 1
-        for s in list(left):
-            served = end // cycle * len(slots[s]) + sum(t < end % cycle for t in slots[s])
-            if served:
-                rows.append((s, done[s], served, start, cycle, slots[s]))
-            done[s] += served
-            left[s] -= served
-            if not left[s]:
-                del left[s]
-        start += end
-    return rows
+#: Times closer than this share of them count as equal.
+CLOSE = 1e-12
+
+
+def serve_blocks(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """All blocks in mixed order, as (source, number of the block in its source)."""
+    # A source is used up at time n/w. Between two such ends, time passes at one over the weight still active.
+    ends = sorted((n / w, w) for w, n in zip(weights, blocks))
+    active = list(accumulate(w for _, w in reversed(ends)))[::-1]
+    since, slot, i = 0.0, 0.0, 0
+    ready, waiting = [(1 / w, s) for s, w in enumerate(weights)], []
+    heapify(ready)
+    served = [0] * len(weights)
+    for t in range(1, sum(blocks) + 1):
+        while i < len(ends) and slot + (ends[i][0] - since) * active[i] <= t:
+            slot += (ends[i][0] - since) * active[i]
+            since = ends[i][0]
+            i += 1
+        now = since + (t - slot) / active[i] if i < len(ends) else float("inf")
+        while waiting and (waiting[0][0] < now * (1 - CLOSE) or not ready):
+            s = heappop(waiting)[1]
+            heappush(ready, ((served[s] + 1) / weights[s], s))
+        s = heappop(ready)[1]
+        yield s, served[s]
+        served[s] += 1
+        if served[s] < blocks[s]:
+            heappush(waiting, (served[s] / weights[s], s))
+
+
+def plan_slots(sizes: DataFrame, weights: Mapping[str, float] | None, block_bytes: int) -> DataFrame:
+    """The time slot of every block: (source, block, slot) from (source, bytes).
+
+    One task deals all blocks, as each slot depends on those before it. It holds a
+    few numbers per source and passes the blocks on as it goes.
+    """
+    given = {s: w for s, w in (weights or {}).items() if w > 0}
+    least = min(given.values(), default=0)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        table = pd.concat(parts).sort_values("source")
+        names, sizes = table["source"].to_numpy(), table["bytes"].tolist()
+        targets = [given.get(s, least) if given else n ** 0.5 for s, n in zip(names, sizes)]
+        order, slot = serve_blocks(targets, [(n - 1) // block_bytes + 1 for n in sizes]), 0
+        while some := list(islice(order, 50_000)):
+            sources, numbers = zip(*some)
+            yield pd.DataFrame({"source": names[list(sources)], "block": numbers, "slot": range(slot, slot + len(some))})
+            slot += len(some)
+
+    return sizes.select("source", "bytes").repartition(1).mapInPandas(deal, "source string, block long, slot long")
+
+
+def place_in_mix(rows: DataFrame, weights: Mapping[str, float] | None, block_bytes: int, seed: int) -> DataFrame:
+    """Add ``start``, ``block`` and ``slot`` to stored rows of (source, bytes, key)."""
+    plan = plan_slots(rows.groupBy("source").agg(F.sum("bytes").alias("bytes")), weights, block_bytes)
+    started = place_rows(rows, "bytes", rows.count(), "key", seed, "source")
+    return started.withColumn("block", F.floor(F.col("start") / block_bytes)).join(plan, ["source", "block"])
+
+
+def measured(docs: DataFrame, name: str, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """Store what mixing needs of every row: column ``name``, source, bytes and a key by which rows are shuffled."""
+    rows = docs.select(F.col(name).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
+                       (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("bytes"),
+                       F.xxhash64(id_col, text_col).alias("key"))
+    path = new_folder(docs.sparkSession, "sizes")
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id",
@@ -78,36 +99,17 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
     """The place of every row in the mixed corpus.
 
     ``weights`` gives each source's target share of the text; sources it does not
-    name share what the smallest named one gets, and without weights each source
-    weighs the square root of its size. Rows without a source form one of their
-    own. Returns (id, source, bytes, block, slot, start): the row's block within
-    its source, the time slot of that block, and the bytes of its source before
-    it. Sorting by (slot, start) gives the mixed order. A row longer than a block
-    holds its slot, and its source then waits until the others have caught up.
-    There may be at most ``CYCLE`` sources. Every row is kept; null texts count
-    one byte, as any row does on top of its text.
+    name each weigh as much as the smallest named one, and without weights each
+    source weighs the square root of its size. Rows without a source form one of
+    their own. Returns (id, source, bytes, block, slot, start): the row's block
+    within its source, the time slot of that block, and the bytes of its source
+    before it. Sorting by (slot, start) gives the mixed order. A row longer than a
+    block holds its slot, and its source then waits until the others have caught
+    up. Every row is kept, also with a null or repeated id; null texts count one
+    byte, as any row does on top of its text.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-                       (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("bytes"))
-    path = new_folder(spark, "sizes")
-    rows.write.parquet(path)
-    rows = spark.read.schema(rows.schema).parquet(path)
-    sizes = rows.groupBy("source").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n")).limit(CYCLE + 1).collect()
-    if len(sizes) > CYCLE:
-        raise ValueError(f"more than {CYCLE} sources to mix")
-    given = {s: w for s, w in (weights or {}).items() if w > 0}
-    targets = {r["source"]: given.get(r["source"], min(given.values())) if given else r["bytes"] ** 0.5 for r in sizes}
-    blocks = {r["source"]: (r["bytes"] - 1) // block_bytes + 1 for r in sizes}
-    plan = spark.createDataFrame(schedule(blocks, targets), "source string, first long, n long, start_slot long, cycle int, slots array<int>")
-
-    started = (place_rows(rows, "bytes", sum(r["n"] for r in sizes), "id", seed, "source")
-               .withColumn("block", F.floor(F.col("start") / block_bytes)))
-    at = F.col("block") - F.col("first")
-    turn = F.size("slots")
-    slot = F.col("start_slot") + F.floor(at / turn) * F.col("cycle") + F.get("slots", F.pmod(at, turn).cast("int"))
-    return (started.join(F.broadcast(plan), "source").where((at >= 0) & (at < F.col("n")))
-            .select(F.col("id").alias(id_col), "source", "bytes", "block", slot.cast("long").alias("slot"), "start"))
+    rows = measured(docs, id_col, id_col, source_col, text_col)
+    return place_in_mix(rows, weights, block_bytes, seed).select(F.col("id").alias(id_col), "source", "bytes", "block", "slot", "start")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id",
