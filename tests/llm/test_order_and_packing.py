@@ -56,6 +56,13 @@ def test_sources_that_run_out_leave_the_others_in_proportion():
     assert late[0] == 0 and abs(late[2] - 200) <= 2
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"),
+                                    (F.col("id") % 1500).cast("string").alias("source"))
+    order = mixing.mix_order(docs).collect()
+    assert len(order) == 3000 and {r["slot"] for r in order} == set(range(1500))
+
+
 def test_mixing_gives_every_block_its_own_slot(spark):
     order = mixing.mix_order(small_docs(spark), {"a": 3, "b": 1}, block_bytes=1000).collect()
     assert len({r["doc_id"] for r in order}) == len(order) == 203
