@@ -63,6 +63,12 @@ def test_any_number_of_sources_is_mixed(spark):
     assert len(order) == 3000 and {r["slot"] for r in order} == set(range(1500))
 
 
+def test_mixing_keeps_rows_with_null_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(None if i % 3 == 0 else i % 7, f"text {i}", "ab"[i % 2]) for i in range(60)] * 2,
+                                 "doc_id long, text string, source string")
+    assert Counter(mixing.mixed(docs).collect()) == Counter(docs.collect())
+
+
 def test_mixing_gives_every_block_its_own_slot(spark):
     order = mixing.mix_order(small_docs(spark), {"a": 3, "b": 1}, block_bytes=1000).collect()
     assert len({r["doc_id"] for r in order}) == len(order) == 203

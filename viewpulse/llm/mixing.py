@@ -116,16 +116,20 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: s
           source_col: str = "source", text_col: str = "text", task_bytes: int = 64 << 20) -> DataFrame:
     """The rows of ``docs`` in mixed order: sorted within and across partitions, columns unchanged.
 
-    Ids must be unique and not null.
+    Rows are stored with a number first, by which they find their places: ids may
+    be null or repeated.
     """
     spark = docs.sparkSession
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    path = new_folder(spark, "numbered")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     path = new_folder(spark, "mix")
-    order = mix_order(docs, weights, id_col, source_col, text_col)
-    order.select(F.col(id_col).alias("_id"), "slot", "start", "bytes").write.parquet(path)
+    order = place_in_mix(measured(numbered, "_row", id_col, source_col, text_col), weights, BLOCK_BYTES, 5)
+    order.select(F.col("id").alias("_row"), F.col("slot").alias("_slot"), F.col("start").alias("_start"), "bytes").write.parquet(path)
     order = spark.read.parquet(path)
-    end = order.agg(F.max("slot").alias("slot"), F.sum("bytes").alias("bytes")).first()
+    end = order.agg(F.max("_slot").alias("slot"), F.sum("bytes").alias("bytes")).first()
     tasks = (end["bytes"] or 0) // task_bytes + 1
-    return (docs.join(order.select("_id", F.col("slot").alias("_slot"), F.col("start").alias("_start")),
-                      F.col(id_col) == F.col("_id"))
+    return (numbered.join(order.drop("bytes"), "_row")
             .repartitionById(tasks, F.floor(F.col("_slot") * tasks / F.lit((end["slot"] or 0) + 1)).cast("int"))
-            .sortWithinPartitions("_slot", "_start").select(*[docs[c] for c in docs.columns]))
+            .sortWithinPartitions("_slot", "_start").select(*docs.columns))
