@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.llm import mixing, packing, passages, quality, simhash
 from viewpulse.llm.queries import token_ranks
+from viewpulse.llm.ranks import file_order
 from viewpulse.sources.tables import load_table
 from viewpulse.workspace import new_folder
 
@@ -37,8 +38,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
-    return packing.pack_documents(docs, token_ranks())
+    """Tokenise the documents and pack them into sequences that follow the order of the stored rows."""
+    return packing.pack_documents(docs.withColumn("_place", file_order()), token_ranks(), order_col="_place")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from viewpulse.llm import mixing, packing, sharding
 from viewpulse.llm.queries import token_ranks
 from viewpulse.workspace import new_folder
@@ -105,6 +106,25 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     assert packing.pack_documents(docs.limit(0), token_ranks()).count() == 0
 
 
+def test_sequences_keep_the_shares_of_the_mixed_order(spark):
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(i, "word " * rng.randrange(100, 3000), "b" if i % 10 == 0 else "a") for i in range(2000)],
+                                 "doc_id long, text string, source string")
+    path = new_folder(spark, "test")
+    mixing.mixed(docs, {"a": 1, "b": 1}, task_bytes=1 << 20).write.parquet(path)
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(path), "").collect()
+    last = max(r["sequence_id"] for r in pieces)
+    assert {r["sequence_id"] for r in pieces} == set(range(last + 1))
+    assert {r["doc_id"] for r in pieces} == set(range(2000))
+    # Source b holds a tenth of the text, so it lasts for the first fifth of the sequences.
+    for tenth, share in enumerate([0.5, 0.5, 0, 0, 0, 0, 0, 0, 0, 0]):
+        held = Counter()
+        for r in pieces:
+            if r["sequence_id"] * 10 // (last + 1) == tenth:
+                held[r["doc_id"] % 10 == 0] += r["length"]
+        assert abs(held[True] / held.total() - share) < 0.12, (tenth, held)
+
+
 def test_plans_waste_little_and_meet_the_demand():
     rng = random.Random(6)
     demand = Counter(rng.randrange(1, 257) for _ in range(20_000))

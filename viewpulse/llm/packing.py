@@ -5,7 +5,9 @@ rests share sequences is a cutting-stock problem over the histogram of their
 lengths, which stays small however many documents there are: a linear program
 chooses how often to use each pattern of lengths, and a knapsack over the
 program's prices finds patterns worth adding (Gilmore and Gomory, 1961). Every
-document then finds its pattern from its rank among those of its length.
+document then finds its pattern from its rank among those of its length. Each
+pattern is used evenly over the whole corpus, so that sequences hold documents
+from about the same place and follow the order of the corpus.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.ranks import place_rows
+from viewpulse.llm.ranks import rank_rows
 from viewpulse.workspace import new_folder
 
 LENGTH, END_ID = 2048, 1
@@ -30,6 +32,8 @@ LENGTH, END_ID = 2048, 1
 UNIT = 8
 #: How much patterns are priced by earlier prices, and how near its bound the program may stop.
 SMOOTH, CLOSE = 0.85, 1e-3
+#: Stretches of the corpus over which the uses of each pattern are spread.
+STRETCHES = 256
 #: How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
@@ -63,8 +67,9 @@ class Encoder:
         return b"".join(ids)
 
 
-def cut_documents(docs: DataFrame, ranks: bytes, keep_ids: bool, id_col: str, text_col: str) -> DataFrame:
-    """The pieces of every document, at most ``LENGTH`` tokens each."""
+def cut_documents(docs: DataFrame, ranks: bytes, keep_ids: bool, id_col: str, text_col: str,
+                  order_col: str | None) -> DataFrame:
+    """The pieces of every document, at most ``LENGTH`` tokens each; ``place`` is -1 where no order is given."""
     ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,15 +77,16 @@ def cut_documents(docs: DataFrame, ranks: bytes, keep_ids: bool, id_col: str, te
         for batch in batches:
             for lo in range(0, len(batch), 500):
                 rows = []
-                for key, text in zip(batch["id"].iloc[lo:lo + 500], batch["text"].iloc[lo:lo + 500]):
+                for key, text, place in batch.iloc[lo:lo + 500].itertuples(index=False):
                     ids = (encoder.ids(text) if text else b"") + END_ID.to_bytes(4, "little")
                     for at in range(0, len(ids), 4 * LENGTH):
                         piece = ids[at:at + 4 * LENGTH]
-                        rows.append((key, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece if keep_ids else None))
-                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                        rows.append((key, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece if keep_ids else None, place))
+                yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "ids", "place"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(pieces, "id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"))
+    place = F.coalesce(F.col(order_col), F.lit(-1)) if order_col else F.lit(-1)
+    return (docs.select(F.col(id_col).cast("long").cast("string").alias("id"), F.col(text_col).alias("text"), place.cast("long").alias("place"))
+            .mapInPandas(pieces, "id string, start long, length long, ids_crc32 long, doc_tokens long, ids binary, place long"))
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
@@ -165,7 +171,7 @@ def plan_patterns(demand: dict[int, int], room: int) -> list[tuple[int, dict[int
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                   keep_ids: bool = False, seed: int = 3) -> DataFrame:
+                   keep_ids: bool = False, seed: int = 3, order_col: str | None = None) -> DataFrame:
     """Tokenise all documents and assign their pieces to sequences of at most 2048 tokens.
 
     ``ranks`` is the content of a tiktoken rank file. Each document's ids are
@@ -173,22 +179,30 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     ``length`` in the document, ``ids_crc32`` and, with ``keep_ids``, ``ids``
     (32-bit little-endian), ``doc_tokens``, ``sequence_id`` and ``offset`` in the
     sequence. Null and empty texts hold the end id alone; a text that spells out
-    the special token gets its id. Ids should be unique:
-    rows are ranked by them.
+    the special token gets its id. Sequences are numbered in the order of
+    ``order_col``, a whole number per document, or else in a seeded random order.
     """
     spark = docs.sparkSession
     path = new_folder(spark, "pieces")
-    cut_documents(docs, ranks, keep_ids, id_col, text_col).write.parquet(path)
-    pieces = spark.read.parquet(path).withColumn("size", F.ceil(F.col("length") / UNIT).cast("int")).withColumn("one", F.lit(1))
+    cut_documents(docs, ranks, keep_ids, id_col, text_col, order_col).write.parquet(path)
+    pieces = spark.read.parquet(path).withColumn("size", F.ceil(F.col("length") / UNIT).cast("int"))
     demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
 
+    total = sum(demand.values())
+    plan = plan_patterns(demand, LENGTH // UNIT)
+    stretches = min(STRETCHES, sum(used for used, _ in plan))
     ranges, sequence = [], 0
     taken: Counter = Counter()
-    for used, pattern in plan_patterns(demand, LENGTH // UNIT):
-        for size, k in pattern.items():
-            ranges.append((size << 44 | taken[size], k, sequence))
-            taken[size] += k * used
-        sequence += used
+    for stretch in range(stretches):
+        for i, (used, pattern) in enumerate(plan):
+            # Patterns used less than once a stretch start at different ones.
+            shift = i * 89 % stretches
+            now = (used * (stretch + 1) + shift) // stretches - (used * stretch + shift) // stretches
+            if now:
+                for size, k in pattern.items():
+                    ranges.append((size << 44 | taken[size], k, sequence))
+                    taken[size] += k * now
+                sequence += now
     begins, each, firsts = (np.array(x, np.int64) for x in zip(*sorted(ranges))) if ranges else [np.zeros(0, np.int64)] * 3
 
     @F.pandas_udf("long")
@@ -197,9 +211,18 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
         i = np.searchsorted(begins, place, "right") - 1
         return pd.Series(firsts[i] + (place - begins[i]) // each[i])
 
-    ranked = place_rows(pieces.withColumnRenamed("start", "from").withColumn("key", F.xxhash64("id", "from")),
-                        "one", sum(demand.values()), "key", seed, "size")
-    held = ranked.withColumn("sequence_id", sequence_of("size", "start"))
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id", "from").rowsBetween(Window.unboundedPreceding, -1)
-    return held.select(F.col("id").alias(id_col), F.col("from").alias("start"), "length", "ids_crc32", "doc_tokens", "sequence_id",
-                       F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), *["ids"] * keep_ids)
+    anywhere = F.pmod(F.xxhash64(F.lit(seed), "id", "from", "ids_crc32"), F.lit(max(total, 1)))
+    placed = (pieces.withColumnRenamed("start", "from")
+              .withColumn("place", F.when(F.col("place") < 0, anywhere).otherwise(F.col("place"))))
+    held = rank_rows(placed, "place", ["id", "from"], "size").withColumn("planned", sequence_of("size", "rank"))
+    filled = Window.partitionBy("planned").orderBy(F.desc("length"), "place", "id", "from")
+    before = filled.rowsBetween(Window.unboundedPreceding, -1)
+    path = new_folder(spark, "sequences")
+    held.select("id", "from", "length", "ids_crc32", "doc_tokens", "planned", "place",
+                F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), *["ids"] * keep_ids).write.parquet(path)
+    held = spark.read.parquet(path)
+    # A sequence stands where its longest piece does.
+    numbers = rank_rows(held.where("offset = 0").select("planned", "place"), "place", ["planned"])
+    return (held.join(numbers.select("planned", F.col("rank").alias("sequence_id")), "planned")
+            .select(F.col("id").cast("long").alias(id_col), F.col("from").alias("start"), "length", "ids_crc32", "doc_tokens", "sequence_id",
+                    "offset", *["ids"] * keep_ids))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Consecutive numbers that one window partition adds up.
 SPAN = 4096
 #: Rows of a group that one window partition sorts, on average.
 PIECE_ROWS = 50_000
+#: Neighbouring places that one window partition sorts.
+NEAR = 256
 
 
 def running_offsets(sums: DataFrame, number: str, amount: str, *groups: str) -> DataFrame:
@@ -43,3 +45,22 @@ def place_rows(df: DataFrame, amount: str, rows: int, key: str, seed: int, *grou
     return (cut.withColumn("_inside", F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
             .join(offsets.select(*groups, "_piece", "before"), [*groups, "_piece"])
             .withColumn("start", F.col("before") + F.col("_inside")).drop("_piece", "_inside", "before"))
+
+
+def file_order() -> Column:
+    """A number that grows in the order in which Spark wrote a table's rows: by part file, then by row.
+
+    It is null for files not named as Spark's writers do.
+    """
+    name = F.col("_metadata.file_name")
+    part, file = (F.regexp_extract(name, p, 1).try_cast("long") for p in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+    return F.shiftleft(part, 40) + F.shiftleft(file, 28) + F.col("_metadata.row_index")
+
+
+def rank_rows(df: DataFrame, place: str, ties: list[str], *groups: str) -> DataFrame:
+    """Add ``rank``: each row's number from 0 in its group by ``place``, a whole number, and then ``ties``."""
+    cut = df.withColumn("_near", F.floor(F.col(place) / NEAR))
+    offsets = running_offsets(cut.groupBy(*groups, "_near").agg(F.count("*").alias("_n")), "_near", "_n", *groups)
+    inside = F.row_number().over(Window.partitionBy(*groups, "_near").orderBy(place, *ties)) - 1
+    return (cut.withColumn("_inside", inside).join(offsets.select(*groups, "_near", "before"), [*groups, "_near"])
+            .withColumn("rank", F.col("before") + F.col("_inside")).drop("_near", "_inside", "before"))
