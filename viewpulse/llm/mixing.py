@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ from viewpulse.workspace import new_folder
 BLOCK_BYTES = 1 << 16
 #: Times closer than this share of them count as equal.
 CLOSE = 1e-12
+#: Blocks that are stored at once.
+BATCH = 1_000_000
 
 
 def serve_blocks(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -54,26 +56,24 @@ def serve_blocks(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tu
 def plan_slots(sizes: DataFrame, weights: Mapping[str, float] | None, block_bytes: int) -> DataFrame:
     """The time slot of every block: (source, block, slot) from (source, bytes).
 
-    One task deals all blocks, as each slot depends on those before it. It holds a
-    few numbers per source and passes the blocks on as it goes.
+    Each slot depends on those before it, so the blocks are dealt one by one here
+    and stored in batches. Only a few numbers per source stay in memory.
     """
+    spark = sizes.sparkSession
     given = {s: w for s, w in (weights or {}).items() if w > 0}
     least = min(given.values(), default=0)
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        table = pd.concat(parts).sort_values("source")
-        names, sizes = table["source"].to_numpy(), table["bytes"].tolist()
-        targets = [given.get(s, least) if given else n ** 0.5 for s, n in zip(names, sizes)]
-        order, slot = serve_blocks(targets, [(n - 1) // block_bytes + 1 for n in sizes]), 0
-        while some := list(islice(order, 50_000)):
-            sources, numbers = zip(*some)
-            yield pd.DataFrame({"source": names[list(sources)], "block": numbers, "slot": range(slot, slot + len(some))})
-            slot += len(some)
-
-    return sizes.select("source", "bytes").repartition(1).mapInPandas(deal, "source string, block long, slot long")
+    table = sorted(sizes.select("source", "bytes").collect())
+    names = pa.array([s for s, _ in table], pa.string())
+    targets = [given.get(s, least) if given else n ** 0.5 for s, n in table]
+    order, slot, path = serve_blocks(targets, [(n - 1) // block_bytes + 1 for _, n in table]), 0, new_folder(spark, "slots")
+    while (some := list(islice(order, BATCH))) or not slot:
+        sources, numbers = (pa.array([x[i] for x in some], pa.int64()) for i in (0, 1))
+        batch = pa.table({"source": names.take(sources), "block": numbers, "slot": pa.array(range(slot, slot + len(some)), pa.int64())})
+        spark.createDataFrame(batch).write.mode("append").parquet(path)
+        slot += len(some)
+        if not some:
+            break
+    return spark.read.schema("source string, block long, slot long").parquet(path)
 
 
 def place_in_mix(rows: DataFrame, weights: Mapping[str, float] | None, block_bytes: int, seed: int) -> DataFrame:
