@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import (languages, mixing, neighbours, packing, passages, quality, sharding,
+from viewpulse.llm import (languages, mixing, neighbours, packing, passages, quality, secrets, sharding,
                            simhash, toxicity, urls)
 from viewpulse.sources.tables import load_table
 from viewpulse.workspace import new_folder
@@ -77,3 +77,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is expected to be."""
     return toxicity.grade_toxicity(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials; the hash covers those found by their form alone."""
+    found = secrets.find_secrets(load_table(spark, data_dir, "documents"))
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+    formal = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *[of(kind).alias(f"n_{kind}") for kind in secrets.PATTERNS],
+                        F.sha2(joined(formal), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
