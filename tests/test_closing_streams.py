@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 
 from viewpulse.operators import trending
-from viewpulse.schemas import VIEW_EVENT
+from viewpulse.operators.blocklist import BlocklistStore
+from viewpulse.plans.archive import read_full_archive
+from viewpulse.schemas import BLOCKLIST_PUT, VIEW_EVENT
 from viewpulse.streaming import jobs, sources
 from viewpulse.streaming.closing import on_time
 
@@ -65,3 +67,27 @@ def test_trailing_counts(landed, kept):
 
 def test_alerts(landed, kept):
     assert bag(landed(jobs.hot_item_alerts)) == bag(trending.hot_item_alerts(kept))
+
+
+def test_alert_followup(landed, kept):
+    rows = [(r.item_id, r.ts.replace(tzinfo=dt.timezone.utc).timestamp() // 60, r.user_ip) for r in kept.collect() if r.item_id]
+    want = Counter()
+    for item, minute in {(i, m) for i, m, _ in rows}:
+        views = sum((i, m) == (item, minute) for i, m, _ in rows)
+        after = [ip for i, m, ip in rows if i == item and 1 <= m - minute <= 5]
+        if views > 1:
+            want[item, dt.datetime.fromtimestamp(minute * 60, dt.timezone.utc).replace(tzinfo=None), views, len(after), len({ip for ip in after if ip})] += 1
+    assert bag(landed(jobs.alert_followup)) == want and want
+    assert bag(trending.alerts_with_followup(trending.minutes_by_client(kept))) == want
+
+
+def test_an_address_blocked_between_two_micro_batches(spark, tmp_path):
+    blocked = BlocklistStore(spark, f"{tmp_path}/blocklist")
+    passed = []
+    for n in range(2):
+        spark.createDataFrame([view(str(n), n), view(str(n), n, ip="2.2.2.2")], VIEW_EVENT).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = sources.view_stream(spark, f"{tmp_path}/in")
+        jobs.run_to_end(jobs.drop_blocklisted(stream, blocked.path, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        passed.append(sorted((r.item_id, r.user_ip) for r in read_full_archive(spark, f"{tmp_path}/out").collect()))
+        blocked.put(spark.createDataFrame([("2.2.2.2", "desk", NOON - dt.timedelta(hours=1))], BLOCKLIST_PUT))
+    assert passed == [[("0", "10.0.0.1"), ("0", "2.2.2.2")], [("0", "10.0.0.1"), ("0", "2.2.2.2"), ("1", "10.0.0.1")]]

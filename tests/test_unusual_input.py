@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.operators import activity, blocklist, crashes, reports, runlog
+from viewpulse.operators.blocklist import BlocklistStore
 from viewpulse.plans import archive as archive_jobs
-from viewpulse.plans import ingest
+from viewpulse.plans import detect, ingest, views
 from viewpulse.schemas import BLOCKLIST_PUT
 from viewpulse.sources import archive, catalog
 from viewpulse.workspace import new_folder
@@ -128,3 +129,32 @@ def test_payloads_are_decoded_once(spark):
     from viewpulse.sources.envelopes import decode_ingest_envelopes
     plan = decode_ingest_envelopes(batches)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("unbase64") == 1
+
+
+def test_a_quote_inside_a_plain_field_loses_no_field(spark):
+    rows = spark.createDataFrame([(1, 0, b"a,b"), (1, 1, b'1" x,2" y,z'), (1, 2, b'"p, ""q""",r')],
+                                 "file_id BIGINT, row_no INT, raw BINARY")
+    assert [r.fields for r in crashes.preview(rows).collect()] == [['1" x', '2" y', "z"], ['p, "q"', "r"]]
+    out = new_folder(spark, "crash")
+    back = crashes.read_transcoded(spark, out, crashes.transcode(rows, out))
+    assert [r.fields for r in back.orderBy("row_no").collect()] == [['1" x', '2" y', "z"], ['p, "q"', "r"]]
+
+
+def test_an_empty_archive_is_scanned_to_zero(spark, tmp_path):
+    spark.createDataFrame([], "line STRING").write.text(str(tmp_path / "none"))
+    (report,) = detect.scan_report(spark, str(tmp_path / "none"), new_folder(spark, "blocklist")).collect()
+    assert tuple(report) == (0, 0)
+
+
+def test_a_scan_reports_rows_and_never_blocks_a_missing_address(spark, tmp_path):
+    lines = [(f'{{"user_ip": {ip}, "item_id": "7", "ts": "2026-03-02T00:00:0{s}Z"}}',) for ip in ("null", '"1.1.1.1"') for s in (0, 0, 1)]
+    spark.createDataFrame(lines + [("",), ("{",)], "line STRING").write.text(str(tmp_path / "views"))
+    blocked = new_folder(spark, "blocklist")
+    flagged, rows = detect.scan_archive(spark, str(tmp_path / "views"), blocked)
+    assert rows == 7 and {r.user_ip for r in flagged.collect()} == {None, "1.1.1.1"}
+    assert [r.suspicious_ip for r in BlocklistStore(spark, blocked).current().collect()] == ["1.1.1.1"]
+
+
+def test_counts_come_out_in_order(spark, sf0001):
+    rows = [(r.ts, -r.items_count) for r in views.item_counts_ordered(spark, sf0001).collect()]
+    assert rows and rows == sorted(rows)

@@ -43,6 +43,8 @@ CASES = [
     (V.client_visits, V.CLIENT_VISITS_SQL),
     (V.item_spikes, V.ITEM_SPIKES_SQL),
     (V.bot_rule_tuning, V.BOT_RULE_TUNING_SQL),
+    (V.views_with_block_entry, V.VIEWS_WITH_BLOCK_ENTRY_SQL),
+    (V.also_viewed_items, V.ALSO_VIEWED_ITEMS_SQL),
 ]
 
 

@@ -1,7 +1,6 @@
 """Approximate statistics over view events.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side, so a hot item or device type never gathers its addresses in one
+Distinct counts use HyperLogLog sketches, which merge map-side, so a hot item or device type never gathers its addresses in one
 task. Quantiles use Spark's mergeable quantile summaries.
 """
 
@@ -14,17 +13,23 @@ from viewpulse.operators.activity import ip_activity
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Size of an item's sketch, as a power of two; about 1 % standard error.
+ITEM_SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 1000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_ips_per_item(views: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null addresses per non-null item text."""
+def approx_distinct_ips_per_item(views: DataFrame, bits: int = ITEM_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct non-null addresses per non-null item text.
+
+    These sketches grow with what they hold, so the many items that few addresses
+    view cost little.
+    """
     return (views.where(F.col("item_id").isNotNull())
             .groupBy("item_id")
-            .agg(F.approx_count_distinct("user_ip", rsd).alias("ips_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_ip", bits)).alias("ips_estimate")))
 
 
 def approx_distinct_ips_by_device_type(views: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

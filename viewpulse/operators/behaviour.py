@@ -14,11 +14,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions import epoch_second
 from viewpulse.operators.blocklist import blocked_keys, KEY
+from viewpulse.workspace import stored
 
 FEATURES = ("log_views", "log_span", "log_rate", "log_peak", "log_burst", "item_spread",
             "device_count", "share_ios", "share_android", "share_other", "null_item_share")
@@ -74,6 +75,23 @@ def labelled_features(views: DataFrame, puts: DataFrame) -> DataFrame:
         "label", F.coalesce(F.col("label"), F.lit(0.0)))
 
 
+def weighted_by_class(labelled: DataFrame) -> DataFrame:
+    """Labelled addresses with a weight ``w``, by which bots and others count the same in all."""
+    rate = labelled.agg(F.avg("label").alias("p")).first()["p"] or 0.0
+    return labelled.withColumn(
+        "w", F.when(F.col("label") == 1.0, F.lit(1.0 - rate)).otherwise(F.lit(max(rate, 1e-6))))
+
+
+def bot_classifier() -> Pipeline:
+    """A weighted logistic regression on standardised address features."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
+                           maxIter=50, regParam=0.01),
+    ])
+
+
 def train_bot_classifier(labelled: DataFrame, seed: int = 11, holdout: float = 0.3):
     """Fit a class-weighted logistic regression, holding out a share of addresses.
 
@@ -81,33 +99,31 @@ def train_bot_classifier(labelled: DataFrame, seed: int = 11, holdout: float = 0
     is the same however the rows are ordered or recomputed. Labelled addresses
     are rare, so each class is weighted by the other's share.
     """
-    rate = labelled.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    weighted = labelled.withColumn(
-        "w", F.when(F.col("label") == 1.0, F.lit(1.0 - rate)).otherwise(F.lit(max(rate, 1e-6))))
+    weighted = weighted_by_class(labelled)
     bucket = F.pmod(F.xxhash64(F.col("user_ip"), F.lit(seed)), F.lit(1000))
     in_test = bucket < F.lit(int(holdout * 1000))
     train, test = weighted.where(~in_test), weighted.where(in_test)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
-                           maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(train)
+    model = bot_classifier().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     return model, auc
 
 
 def score_addresses(model, features: DataFrame) -> DataFrame:
     """Every address with its bot probability and whether it is blocklisted."""
-    scored = model.transform(features)
-    return scored.select("user_ip", "label",
-                         vector_to_array("probability")[1].alias("bot_probability"))
+    return model.transform(features).select("user_ip", "label", bot_probability())
+
+
+def bot_probability() -> Column:
+    """A fitted classifier's chance that the address is a bot."""
+    return vector_to_array("probability")[1].alias("bot_probability")
 
 
 def behaviour_clusters(views: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Addresses grouped by k-means on standardised rate, span, item spread and device mix."""
-    feats = address_features(views)
+    feats = stored(address_features(views), "address-features")
+    if feats.isEmpty():
+        return feats.selectExpr("user_ip", "0 AS cluster", "views", "log_rate AS rate", "log_span AS span_s", "item_spread",
+                                "device_count", "share_ios", "share_android", "share_other")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

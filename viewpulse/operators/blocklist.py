@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewpulse.schemas import BLOCKLIST_PUT
@@ -78,6 +78,29 @@ def blocklist_lookup(views: DataFrame, puts: DataFrame) -> DataFrame:
     return joined.select("user_ip", F.col(KEY).isNotNull().alias("is_suspicious"), "name")
 
 
+def with_entry_in_force(views: DataFrame, puts: DataFrame) -> DataFrame:
+    """Every view with ``name`` and ``put_ts`` of the blocklist entry in force when it arrived.
+
+    That is the latest put for the address up to ``arrival_ts``, with the greatest
+    name among puts of one time; both columns are null where there is none.
+
+    Puts are gathered per address and hour, with the entry that the hour began
+    with. So each view meets one row, however often its address was put, and a
+    crawler's views can be split between tasks.
+    """
+    hour = lambda ts: F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).alias("hour")
+    entries = (puts.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("ip"), "put_ts").agg(F.max("name").alias("name"))
+               .groupBy("ip", hour("put_ts")).agg(F.array_sort(F.collect_list(F.struct("put_ts", "name"))).alias("made")))
+    seen = views.select(F.col("user_ip").alias("ip"), hour("arrival_ts")).distinct().join(entries.select("ip"), "ip", "left_semi")
+    earlier = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (seen.join(entries, ["ip", "hour"], "full")
+             .withColumn("before", F.last(F.element_at("made", -1), ignorenulls=True).over(earlier)))
+    made = F.filter(hours["made"], lambda put: put["put_ts"] <= views["arrival_ts"])
+    entry = F.coalesce(F.try_element_at(made, F.lit(-1)), hours["before"])
+    return (views.join(hours, (views["user_ip"] == hours["ip"]) & (hour(views["arrival_ts"]) == hours["hour"]), "left")
+            .select(*[views[c] for c in views.columns], entry["name"].alias("name"), entry["put_ts"].alias("put_ts")))
+
+
 def blocked_views_by_ip(views: DataFrame, puts: DataFrame) -> DataFrame:
     """Per blocked address seen in the views: rows removed, first and last event time.
 

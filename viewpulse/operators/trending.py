@@ -16,7 +16,7 @@ a key no single item dominates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions import epoch_second, item_number
@@ -66,12 +66,8 @@ def trailing_item_counts(views: DataFrame, window: int = WINDOW_SECONDS,
     timed = views.where(F.col(ts).isNotNull())
     counts = trailing_counts_by_second(per_second_counts(timed, item, ts), item, window,
                                        bucket_seconds).select(item, "sec", "items_count")
-    with_item = (timed.where(F.col(item).isNotNull()).withColumn("sec", epoch_second(ts))
-                 .join(counts, [item, "sec"], "inner")
-                 .select(*cols, "items_count"))
-    without_item = (timed.where(F.col(item).isNull())
-                    .select(*cols, F.lit(0).cast("long").alias("items_count")))
-    return with_item.unionByName(without_item)
+    return (timed.withColumn("sec", epoch_second(ts)).join(counts, [item, "sec"], "left")
+            .select(*cols, F.coalesce("items_count", F.lit(0)).alias("items_count")))
 
 
 def trailing_item_counts_arrival_order(views: DataFrame, window: int = WINDOW_SECONDS,
@@ -91,14 +87,9 @@ def trailing_item_counts_arrival_order(views: DataFrame, window: int = WINDOW_SE
                             (F.col("items_count") - F.col("n")).alias("before"))
     same_second = (Window.partitionBy("item_id", "sec").orderBy(arrival)
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    with_item = (timed.where(F.col("item_id").isNotNull()).withColumn("sec", epoch_second("ts"))
-                 .join(earlier, ["item_id", "sec"], "inner")
-                 .withColumn("items_count",
-                             (F.col("before") + F.count(F.lit(1)).over(same_second)).cast("long"))
-                 .select(*cols, "items_count"))
-    without_item = (timed.where(F.col("item_id").isNull())
-                    .select(*cols, F.lit(0).cast("long").alias("items_count")))
-    return with_item.unionByName(without_item)
+    return (timed.withColumn("sec", epoch_second("ts")).join(earlier, ["item_id", "sec"], "left")
+            .withColumn("items_count", F.coalesce(F.col("before") + F.count(F.lit(1)).over(same_second), F.lit(0)))
+            .select(*cols, "items_count"))
 
 
 def alert_columns(item_no, items_count):
@@ -202,3 +193,28 @@ def item_spikes(views: DataFrame, min_views: int = 10, minutes: int = 60, deviat
                            & (F.col("m") >= per_minute.agg(F.min("m")).scalar() + minutes))
             .select("item_id", F.timestamp_seconds(F.col("m") * 60).alias("minute"), "views",
                     (F.col("total") / minutes).alias("baseline")))
+
+
+def minutes_by_client(views: DataFrame) -> DataFrame:
+    """Views per item, minute (numbered from 1970) and address."""
+    return (views.where(F.col("ts").isNotNull() & F.col("item_id").isNotNull())
+            .groupBy("item_id", F.floor(epoch_second("ts") / 60).alias("m"), "user_ip").agg(F.count(F.lit(1)).alias("n")))
+
+
+def alerts_with_followup(by_client: DataFrame, threshold: int = ALERT_THRESHOLD, minutes: int = 5,
+                         due: Column | None = None) -> DataFrame:
+    """Items' minutes with more than ``threshold`` views, and what follows in the ``minutes`` after each.
+
+    Takes :func:`minutes_by_client`. ``due`` restricts the alerts by their minute
+    ``m``. Each row is handed to the alerts it may follow, so nothing is joined by
+    a range of times.
+    """
+    due = F.lit(True) if due is None else due
+    alerts = by_client.where(due).groupBy("item_id", "m").agg(F.sum("n").alias("views")).where(F.col("views") > threshold)
+    before = F.explode(F.sequence(F.col("m") - minutes, F.col("m") - 1))
+    followed = (by_client.select("item_id", before.alias("m"), "user_ip", "n").where(due)
+                .groupBy("item_id", "m", "user_ip").agg(F.sum("n").alias("n"))
+                .groupBy("item_id", "m").agg(F.sum("n").alias("n"), F.count("user_ip").alias("clients")))
+    return (alerts.join(followed, ["item_id", "m"], "left")
+            .select("item_id", F.timestamp_seconds(F.col("m") * 60).alias("minute"), "views",
+                    F.coalesce("n", F.lit(0)).alias("followup_views"), F.coalesce("clients", F.lit(0)).alias("followup_clients")))

@@ -6,7 +6,7 @@ Run it as a command::
         s3a://bucket/views/ s3a://bucket/blocklist/
 
 It reads every file under the archive prefix once, reports the number of rows
-read (counted during the same scan), writes the flagged addresses to a table
+read (added up from the same scan), writes the flagged addresses to a table
 and puts each non-null one on the blocklist. A rerun over the same archive
 leaves the blocklist unchanged.
 """
@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.operators.activity import DEFAULT_MAX_RATE, activity_parts, is_bot_rate, suspicious_ips
+from viewpulse.operators.activity import DEFAULT_MAX_RATE, activity_parts, is_bot_rate
 from viewpulse.operators.blocklist import BlocklistStore
 from viewpulse.sinks.tables import replace_partitions
 from viewpulse.sources.archive import read_view_archive
-from viewpulse.workspace import new_folder, path_exists
+from viewpulse.workspace import path_exists, stored
 
 DETECTOR_NAME = "rate-detector"
 
@@ -34,12 +34,10 @@ def scan_archive(spark: SparkSession, prefix: str, blocklist_path: str,
     Returns the flagged addresses (a null address may be flagged but is never
     blocked) and the number of rows read.
     """
-    seen = Observation("archive_rows")
-    views = read_view_archive(spark, prefix).observe(seen, F.count(F.lit(1)).alias("rows"))
-    flagged_path = new_folder(spark, "flagged")
-    suspicious_ips(views, max_rate).write.parquet(flagged_path)
-    rows_read = int(seen.get["rows"])
-    flagged = spark.read.parquet(flagged_path)
+    activity = stored(activity_parts(read_view_archive(spark, prefix)), "address-activity")
+    rows_read = activity.agg(F.sum("rows")).first()[0] or 0
+    flagged = (activity.withColumn("ts_diff", F.col("last_sec") - F.col("first_sec"))
+               .where(is_bot_rate("number_of_events", "ts_diff", max_rate)).select("user_ip"))
     BlocklistStore(spark, blocklist_path).put_new_keys(flagged, DETECTOR_NAME)
     return flagged, rows_read
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.operators import activity, approx, behaviour, blocklist, reports, reviews, trending, visits
+from viewpulse.operators import (activity, approx, behaviour, blocklist, reports, returning, reviews, rings, shifts, trending,
+                                 visits)
 from viewpulse.plans.sqlparts import item_no, naive_utc, sec, trunc_utc
 from viewpulse.schemas import ALERT
 from viewpulse.sinks.tables import append_table
 from viewpulse.sources.tables import blocklist_puts, load_table, view_events
-from viewpulse.workspace import new_folder
+from viewpulse.workspace import new_folder, stored
 
+REVIEWS_AS_OF = "2026-03-04 00:00:00+00:00"
 BLOCKLIST_AS_OF = "2026-03-02 03:00:00+00:00"
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
@@ -488,7 +490,9 @@ def bot_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The model's held-out area under ROC is carried as a column, so the quality of
     a run's scores can be read from its output.
     """
-    labelled = behaviour.labelled_features(_views(spark, data_dir), blocklist_puts(spark, data_dir))
+    labelled = stored(behaviour.labelled_features(_views(spark, data_dir), blocklist_puts(spark, data_dir)), "address-features")
+    if labelled.isEmpty():
+        return labelled.selectExpr("user_ip", "label", "0D AS bot_probability", "0D AS heldout_auc")
     model, auc = behaviour.train_bot_classifier(labelled)
     return behaviour.score_addresses(model, labelled).withColumn("heldout_auc", F.lit(auc))
 
@@ -606,3 +610,63 @@ SELECT *, bots_flagged / nullif(bots_flagged + humans_flagged, 0) AS precision,
 def bot_rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bots and people the rate rule flags at several limits, by the abuse desk's verdicts."""
     return reviews.bot_rule_tuning(_views(spark, data_dir), load_table(spark, data_dir, "address_reviews"))
+
+
+_VIEWS_WITH_BLOCK_ENTRY_BODY = """
+SELECT v.device_id, v.device_type, v.item_id, v.ts, v.user_ip, v.arrival_ts, p.name, p.put_ts
+FROM view_events v LEFT JOIN (
+  SELECT suspicious_ip, put_ts, max(name) AS name,
+         lead(put_ts) OVER (PARTITION BY suspicious_ip ORDER BY put_ts) AS next_ts
+  FROM blocklist_puts WHERE suspicious_ip IS NOT NULL GROUP BY suspicious_ip, put_ts) p
+ON p.suspicious_ip = v.user_ip AND p.put_ts <= v.arrival_ts AND (p.next_ts IS NULL OR p.next_ts > v.arrival_ts)
+"""
+VIEWS_WITH_BLOCK_ENTRY_SQL = naive_utc(_VIEWS_WITH_BLOCK_ENTRY_BODY, 'ts', 'arrival_ts', 'put_ts')
+
+
+def views_with_block_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view with the blocklist entry in force when it arrived, to audit what was blocked and why."""
+    return blocklist.with_entry_in_force(_views(spark, data_dir), blocklist_puts(spark, data_dir))
+
+
+ALSO_VIEWED_ITEMS_SQL = """
+WITH v AS (SELECT user_ip, item_id, epoch_us(ts) AS us FROM view_events WHERE ts IS NOT NULL AND user_ip IS NOT NULL),
+o AS (SELECT *, us - lag(us) OVER (PARTITION BY user_ip ORDER BY us) > 300000000 AS opens FROM v),
+n AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_ip ORDER BY us) AS visit FROM o),
+s AS (SELECT DISTINCT user_ip, visit, item_id FROM n WHERE item_id IS NOT NULL),
+p AS (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS visits
+      FROM s a JOIN s b ON a.user_ip = b.user_ip AND a.visit = b.visit AND a.item_id <> b.item_id GROUP BY 1, 2)
+SELECT * FROM (SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY visits DESC, other_item_id) AS INTEGER) AS rank,
+                      other_item_id, visits FROM p) WHERE rank <= 10
+"""
+
+
+def also_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the ten items that most visits hold beside it, to show next to a product."""
+    return visits.also_viewed_items(_views(spark, data_dir))
+
+
+def bot_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses the abuse desk has not judged yet, scored by what its verdicts so far say about bots."""
+    return reviews.bot_review_queue(_views(spark, data_dir), load_table(spark, data_dir, "address_reviews"), REVIEWS_AS_OF)
+
+
+def returning_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that two hours have in common, estimated from one stored summary per hour."""
+    summaries = new_folder(spark, "hourly-clients")
+    returning.hourly_clients(_views(spark, data_dir)).write.parquet(summaries)
+    return returning.returning_clients(spark.read.parquet(summaries))
+
+
+def item_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When items' traffic drifts lastingly up or down."""
+    return shifts.item_traffic_shifts(_views(spark, data_dir))
+
+
+def bot_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that view nearly the same items, a sign of one bot behind many addresses."""
+    return rings.bot_rings(_views(spark, data_dir))
+
+
+def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses joined into visitors by the devices they share."""
+    return rings.visitor_identities(_views(spark, data_dir))

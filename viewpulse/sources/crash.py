@@ -16,9 +16,12 @@ from viewpulse.functions.csvtext import (
 
 
 def widest(records: DataFrame) -> int:
-    """An upper bound of the number of fields in any record: its commas outside quotes, and one."""
-    bare = F.regexp_replace(decode_windows1252(F.col("raw")), r'"[^"]*"', "")
-    return (records.agg(F.max(F.regexp_count(bare, F.lit(",")))).first()[0] or 0) + 1
+    """An upper bound of the number of fields in any record: its commas, and one.
+
+    Commas in quoted fields count too, as a quote inside a plain field quotes nothing.
+    """
+    commas = F.regexp_count(F.decode("raw", "ISO-8859-1"), F.lit(","))
+    return (records.agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def with_headers(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import epoch_second
-from viewpulse.operators.trending import per_second_counts, trailing_counts_by_second
+from viewpulse.operators.trending import alerts_with_followup, minutes_by_client, per_second_counts, trailing_counts_by_second
 
 MICROS = 1_000_000
 #: Before any time a view can have, in microseconds.
@@ -77,6 +77,24 @@ def closed_windows(batch: DataFrame, epoch: int, root: str, late_after: int, len
     return windows.where(F.unix_micros("window_end") <= now)
 
 
+def closed_followups(batch: DataFrame, epoch: int, root: str, late_after: int, threshold: int,
+                     minutes: int) -> DataFrame:
+    """The alerts whose follow-up this micro-batch closes.
+
+    An alert is an item's minute with more than ``threshold`` on-time views; its
+    follow-up is the item's on-time views in the ``minutes`` after it. Carried over
+    is one row per item, minute and address, for as long as an alert may need it.
+    """
+    minute = 60 * MICROS
+    carried = Carried(batch, root, epoch)
+    before, now = carried.closed(batch, late_after)
+    fresh = minutes_by_client(batch.where(on_time(late_after) & (F.unix_micros("ts") >= before)))
+    closes = (F.col("m") + minutes + 1) * minute
+    counted = carried.handed_on("minutes", fresh.unionByName(carried.taken("minutes", fresh.schema).where(closes > before))
+                                .groupBy("item_id", "m", "user_ip").agg(F.sum("n").alias("n")))
+    return alerts_with_followup(counted, threshold, minutes, (closes > before) & (closes <= now))
+
+
 def closed_trailing_counts(batch: DataFrame, epoch: int, root: str, late_after: int, window: int) -> DataFrame:
     """The on-time views whose trailing count this micro-batch settles, with ``items_count``.
 

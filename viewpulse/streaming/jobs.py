@@ -19,11 +19,13 @@ from viewpulse.operators.trending import ALERT_THRESHOLD, WINDOW_SECONDS, alert_
 from viewpulse.plans.ingest import count_alerts
 from viewpulse.sinks.archive import view_json
 from viewpulse.sinks.tables import replace_partitions
-from viewpulse.sources.envelopes import DECODED_INGEST_COLUMNS, count_records, ingest_records
-from viewpulse.streaming.closing import closed_trailing_counts, closed_windows
+from viewpulse.sources.envelopes import DECODED_INGEST_COLUMNS, count_records, decode_ingest_envelopes, ingest_records
+from viewpulse.sources.tables import written_table
+from viewpulse.streaming.closing import closed_followups, closed_trailing_counts, closed_windows
 from viewpulse.workspace import path_exists
 
 LATE_AFTER_SECONDS = 5
+FOLLOWUP_MINUTES = 5
 #: Size of the distinct-address sketches, as a power of two; about 1 % standard error.
 SKETCH_BITS = 14
 STREAM_DETECTOR_NAME = "stream-rate-detector"
@@ -70,8 +72,8 @@ def views_by_device_type(views: DataFrame, out: str, checkpoint: str, **kw) -> S
 
 
 def current_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published snapshot of a table written one ``epoch=N`` folder per micro-batch."""
-    snapshots = spark.read.parquet(out)
+    """The newest snapshot of the views per device type, written one ``epoch=N`` folder per micro-batch."""
+    snapshots = written_table(spark, out, "device_type STRING, views BIGINT, epoch BIGINT")
     newest = snapshots.agg(F.max("epoch").alias("epoch"))
     return snapshots.join(newest, "epoch", "left_semi").drop("epoch")
 
@@ -221,6 +223,28 @@ def decode_ingest(batches: DataFrame, decoded: str, quarantine: str, checkpoint:
     return _start(batches, checkpoint, batch_fn=write, **kw)
 
 
+def ingest_once(batches: DataFrame, decoded: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Decode envelopes and let each stream record through once, however often it is delivered.
+
+    The first delivery counts, by envelope and place in it; records without a
+    sequence number all pass. The state store keeps one row per sequence number
+    with its first delivery and when that was read, so a later delivery is
+    recognised in any micro-batch and after a restart. A micro-batch costs its own
+    size, not the number of records ever seen.
+    """
+    records = decode_ingest_envelopes(batches).withColumn("read", F.current_timestamp())
+    alone = F.when(F.col("sequence_number").isNull(), F.struct("batch_id", "record_index"))
+    first = records.groupBy(F.col("sequence_number").alias("number"), alone.alias("alone")).agg(
+        F.min(F.struct("batch_id", "record_index", *[c for c in records.columns if c not in ("batch_id", "record_index")])).alias("r"),
+        F.max("read").alias("now"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        new = batch.where("r.read = now").select("r.*").select(*DECODED_INGEST_COLUMNS)
+        replace_partitions(_with_epoch(new, epoch), decoded, "epoch")
+
+    return _start(first, checkpoint, mode="update", batch_fn=write, **kw)
+
+
 def clean_ingest(batches: DataFrame, blocklist_path: str, out_dir: str, checkpoint: str,
                  **kw) -> StreamingQuery:
     """The ingest filter per micro-batch, against the blocklist as it is at that moment.
@@ -249,8 +273,10 @@ def clean_ingest(batches: DataFrame, blocklist_path: str, out_dir: str, checkpoi
 
 
 def surviving_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/records").where(F.col("status") == "archived")
-            .select(*CLEAN_COLUMNS))
+    """The records that :func:`clean_ingest` has archived so far."""
+    types = {"batch_id": "BIGINT", "ts": "TIMESTAMP"}
+    schema = ", ".join(f"{c} {types.get(c, 'STRING')}" for c in (*CLEAN_COLUMNS, "status"))
+    return written_table(spark, f"{out_dir}/records", schema).where(F.col("status") == "archived").select(*CLEAN_COLUMNS)
 
 
 def count_envelope_alerts(envelopes: DataFrame, out_dir: str, checkpoint: str,
@@ -327,6 +353,15 @@ def hot_item_alerts(views: DataFrame, out: str, checkpoint: str,
     return _start_closing(views.select("item_id", "ts", "arrival_ts"), out, checkpoint, closed, **kw)
 
 
+def alert_followup(views: DataFrame, out: str, checkpoint: str, late_after: int = LATE_AFTER_SECONDS,
+                   threshold: int = ALERT_THRESHOLD, minutes: int = FOLLOWUP_MINUTES, **kw) -> StreamingQuery:
+    """Each item's alerts with the views and clients that follow, to tell a passing spike from a lasting surge."""
+    def closed(batch: DataFrame, epoch: int, root: str) -> DataFrame:
+        return closed_followups(batch, epoch, root, late_after, threshold, minutes)
+
+    return _start_closing(views.select("item_id", "ts", "user_ip", "arrival_ts"), out, checkpoint, closed, **kw)
+
+
 def ordered_item_counts(views: DataFrame, out: str, checkpoint: str,
                         late_after: int = LATE_AFTER_SECONDS, **kw) -> StreamingQuery:
     """Typed trailing counts, each micro-batch written ordered by time, then count descending.

@@ -2,14 +2,18 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``.
 Each run takes a fresh sub-folder so that concurrent or repeated runs never
-touch each other's output, and nothing is ever deleted here.
+touch each other's output. Only what a run made itself is ever removed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_made: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,7 +29,31 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path for one run's output, unique to this call."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` written to a new folder and read back: computed once, and without lineage."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def made_here(path: str) -> bool:
+    """Whether :func:`new_folder` handed out ``path`` in this run."""
+    return path in _made
+
+
+def remove_inside(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Remove sub-folders of a folder that this run made."""
+    if not made_here(folder):
+        raise ValueError(f"{folder} was not made by this run")
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for name in names:
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
