@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.sampling import bounded_sample
+from viewpulse.llm.sampling import even_sample
 
 GRAMS, BUCKET_BITS, WIDTH = (2, 3, 4), 15, 16
-#: Labelled documents that the model learns from at most, and the characters taken from each.
-SAMPLE, SNIPPET = 6000, 600
-EPOCHS, RATE, SEED = 6, 8.0, 1
+#: Labelled documents that the model learns from at most, dealt evenly to the languages.
+SAMPLE = 6000
+EPOCHS, RATE, SEED = 4, 8.0, 1
 #: Share of right answers that accepted predictions should reach.
 ACCEPTED_RIGHT = 0.99
 NONE = "und"
@@ -62,15 +62,20 @@ def text_scores(text: str, scores: np.ndarray, bias: np.ndarray, chunk: int = 1
 
 
 def train(texts: list[str], languages: list[str]) -> Model:
-    """Fit the vectors by stochastic gradient descent; a fifth of the texts calibrates the chances."""
+    """Fit the vectors by stochastic gradient descent; a fifth of the texts calibrates the chances.
+
+    Each text is learned as a whole and once more by a short stretch of it, as texts to be named may be short.
+    """
     names = sorted(set(languages))
     rng = np.random.default_rng(SEED)
     known = np.array([names.index(x) for x in languages])
-    bags = [np.unique(gram_ids(t[:max(8, int(len(t) * rng.uniform(0, 1)))]), return_counts=True) for t in texts]
+    known = np.append(known, known)
+    stretches = [t[(at := int(rng.integers(len(t)))):at + int(rng.integers(8, 600))] for t in texts]
+    bags = [np.unique(gram_ids(t), return_counts=True) for t in [*texts, *stretches]]
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, WIDTH))
     weights, bias = np.zeros((WIDTH, len(names))), np.zeros(len(names))
     order = rng.permutation(len(texts))
-    held, fit = order[:len(texts) // 5], order[len(texts) // 5:]
+    held, fit = (np.append(x, x + len(texts)) for x in (order[:len(texts) // 5], order[len(texts) // 5:]))
     steps, step = EPOCHS * max(len(fit), 1), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(fit):
@@ -109,11 +114,9 @@ def name_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     ``accepted`` (whether the chance is high enough to rely on). With no
     labelled text every prediction is ``und``.
     """
-    length = F.char_length(text_col)
-    begin = (F.pmod(F.xxhash64(id_col), F.greatest(length - SNIPPET, F.lit(1))) + 1).cast("int")
-    snippets = (labelled.where(F.col(label_col).isNotNull() & (length > 0))
-                .select(F.col(id_col).alias("id"), F.substr(text_col, begin, F.lit(SNIPPET)).alias("text"), F.col(label_col).alias("lang")))
-    sample = bounded_sample(snippets, SAMPLE, "id").collect()
+    texts = (labelled.where(F.col(label_col).isNotNull() & (F.char_length(text_col) > 0))
+             .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("lang")))
+    sample = even_sample(texts, SAMPLE, "lang", "id").collect()
     model = docs.sparkSession.sparkContext.broadcast(
         tuple(train([r["text"] for r in sample], [r["lang"] for r in sample])) if sample else None)
 

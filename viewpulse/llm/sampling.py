@@ -16,3 +16,15 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str, seed: int = 1) -> Dat
     place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 40))
     total = max(rows.count(), 1)
     return rows.where(place < int(min(1.0, size / total) * (1 << 40))).orderBy(place, *keys).limit(size)
+
+
+def even_sample(rows: DataFrame, size: int, group: str, *keys: str, seed: int = 1) -> DataFrame:
+    """About ``size`` rows and no more, to which each value of ``group`` gives as many as the others, if it has them.
+
+    Rows are thinned where they are read, by the number of rows that their group has.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 40))
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    quota = size / max(counts.count(), 1)
+    return (rows.join(counts, group).where(place < F.lit(quota) / F.col("_rows") * (1 << 40))
+            .orderBy(place, *keys).limit(size).drop("_rows"))
