@@ -22,8 +22,8 @@ from viewpulse.llm.sampling import bounded_sample
 
 #: Severity runs from 0 (clean) to this grade.
 GRADES = 3
-#: Labelled documents that the model learns from at most, and the longest text among them.
-SAMPLE, LONGEST = 6000, 20_000
+#: Labelled documents that the model learns from at most: half of them toxic, half clean, as far as there are any.
+SAMPLE = 6000
 #: Different words after which a telling word must first stand in its texts, so that copies of one text count once.
 CONTEXTS = 8
 WORDS = 500
@@ -99,9 +99,11 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     grade that is more likely reached than not) and ``toxic`` (grade 1 or more).
     Null and wordless texts are clean, as is every text when no label says toxic.
     """
-    known = bounded_sample(labels.where("toxic IS NOT NULL").select(id_col, F.col("toxic").alias("label")), SAMPLE, id_col)
-    sample = (docs.select(id_col, F.col(text_col).alias("text")).where(F.char_length("text").between(1, LONGEST))
-              .join(F.broadcast(known), id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE).select("text", "label").collect())
+    known = labels.where("toxic IS NOT NULL").select(id_col, (F.col("toxic") > 0).cast("int").alias("label"))
+    picked = [bounded_sample(known.where(F.col("label") == kind), SAMPLE // 2, id_col) for kind in (0, 1)]
+    sample = (docs.select(id_col, F.col(text_col).alias("text")).where(F.char_length("text") > 0)
+              .join(F.broadcast(picked[0].union(picked[1])), id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
+              .select("text", "label").collect())
     model = train([r["text"] for r in sample], [r["label"] for r in sample]) if any(r["label"] for r in sample) else None
 
     def grade(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
