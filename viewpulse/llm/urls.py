@@ -14,6 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.quality import bound
 from viewpulse.llm.sampling import bounded_sample
 
 #: (rule, verdict): a host with its subdomains, and the start of a path.
@@ -41,10 +42,11 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def grams(text: Column) -> Column:
-    """All character n-grams of a text."""
-    return F.flatten(F.array(*[
-        F.when(F.length(text) >= n, F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substr(text, i, F.lit(n))))
-        .otherwise(F.array().cast("array<string>")) for n in GRAMS]))
+    """All character n-grams of a text. The text is cut into characters once, so the work grows with its length."""
+    def joined(chars: Column, n: int) -> Column:
+        return F.transform(F.slice(chars, F.lit(1), F.greatest(F.size(chars) - n + 1, F.lit(0))),
+                           lambda c, i: F.concat(c, *[F.get(chars, i + k) for k in range(1, n)]))
+    return bound(F.split(text, ""), lambda chars: F.flatten(F.array(*[joined(chars, n) for n in GRAMS])))
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
