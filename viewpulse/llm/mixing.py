@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from viewpulse.llm.ranks import place_rows
 from viewpulse.workspace import new_folder
 
-BLOCK_BYTES = 1 << 16
+#: Text bytes in a block, unless the corpus would then have more than ``MOST_BLOCKS``: its blocks are larger.
+BLOCK_BYTES, MOST_BLOCKS = 1 << 16, 1_000_000
 #: Times closer than this share of them count as equal.
 CLOSE = 1e-12
 #: Blocks that are stored at once.
@@ -78,6 +79,8 @@ def plan_slots(sizes: DataFrame, weights: Mapping[str, float] | None, block_byte
 
 def place_in_mix(rows: DataFrame, weights: Mapping[str, float] | None, block_bytes: int, seed: int) -> DataFrame:
     """Add ``start``, ``block`` and ``slot`` to stored rows of (source, bytes, key)."""
+    total = rows.agg(F.sum("bytes")).first()[0] or 0
+    block_bytes = max(block_bytes, total // MOST_BLOCKS)
     plan = plan_slots(rows.groupBy("source").agg(F.sum("bytes").alias("bytes")), weights, block_bytes)
     started = place_rows(rows, "bytes", rows.count(), "key", seed, "source")
     return started.withColumn("block", F.floor(F.col("start") / block_bytes)).join(plan, ["source", "block"])
@@ -120,16 +123,17 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: s
     be null or repeated.
     """
     spark = docs.sparkSession
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row"))
     path = new_folder(spark, "numbered")
     numbered.write.parquet(path)
     numbered = spark.read.schema(numbered.schema).parquet(path)
+    fields = numbered.select("number", *[F.col(f"row.{c}").alias(n) for c, n in ((id_col, "id"), (source_col, "source"), (text_col, "text"))])
     path = new_folder(spark, "mix")
-    order = place_in_mix(measured(numbered, "_row", id_col, source_col, text_col), weights, BLOCK_BYTES, 5)
-    order.select(F.col("id").alias("_row"), F.col("slot").alias("_slot"), F.col("start").alias("_start"), "bytes").write.parquet(path)
+    order = place_in_mix(measured(fields, "number", "id", "source", "text"), weights, BLOCK_BYTES, 5)
+    order.select(F.col("id").alias("number"), "slot", "start", "bytes").write.parquet(path)
     order = spark.read.parquet(path)
-    end = order.agg(F.max("_slot").alias("slot"), F.sum("bytes").alias("bytes")).first()
+    end = order.agg(F.max("slot").alias("slot"), F.sum("bytes").alias("bytes")).first()
     tasks = (end["bytes"] or 0) // task_bytes + 1
-    return (numbered.join(order.drop("bytes"), "_row")
-            .repartitionById(tasks, F.floor(F.col("_slot") * tasks / F.lit((end["slot"] or 0) + 1)).cast("int"))
-            .sortWithinPartitions("_slot", "_start").select(*docs.columns))
+    return (numbered.join(order.drop("bytes"), "number")
+            .repartitionById(tasks, F.floor(F.col("slot") * tasks / F.lit((end["slot"] or 0) + 1)).cast("int"))
+            .sortWithinPartitions("slot", "start").select("row.*"))
