@@ -28,8 +28,8 @@ from viewpulse.llm.ranks import rank_rows
 from viewpulse.workspace import new_folder
 
 LENGTH, END_ID = 2048, 1
-#: Lengths are planned in units of so many tokens.
-UNIT = 8
+#: Lengths are planned in the largest of these units of tokens that wastes at most ``WASTE`` of all tokens.
+UNITS, WASTE = (8, 4, 2, 1), 0.01
 #: How much patterns are priced by earlier prices, and how near its bound the program may stop.
 SMOOTH, CLOSE = 0.85, 1e-3
 #: Stretches of the corpus over which the uses of each pattern are spread.
@@ -185,11 +185,16 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     spark = docs.sparkSession
     path = new_folder(spark, "pieces")
     cut_documents(docs, ranks, keep_ids, id_col, text_col, order_col).write.parquet(path)
-    pieces = spark.read.parquet(path).withColumn("size", F.ceil(F.col("length") / UNIT).cast("int"))
-    demand = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
+    pieces = spark.read.parquet(path)
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    unit = next(u for u in UNITS if sum(-n % u * k for n, k in lengths.items()) <= WASTE * sum(n * k for n, k in lengths.items()))
+    pieces = pieces.withColumn("size", F.ceil(F.col("length") / unit).cast("int"))
+    demand: Counter = Counter()
+    for n, k in lengths.items():
+        demand[-(-n // unit)] += k
 
     total = sum(demand.values())
-    plan = plan_patterns(demand, LENGTH // UNIT)
+    plan = plan_patterns(demand, LENGTH // unit)
     stretches = min(STRETCHES, sum(used for used, _ in plan))
     ranges, sequence = [], 0
     taken: Counter = Counter()
