@@ -2,13 +2,15 @@
 
 Vectors are normalised, projected on random Gaussian directions and quantised;
 vectors that agree in all directions of one of several tables are compared
-exactly. For unit vectors at cosine 0.9, ``TABLES`` tables of ``DIRECTIONS``
-directions and cells of ``WIDTH`` find a pair with probability 0.94, and closer
-pairs almost surely (Datar et al., 2004).
+exactly (Datar et al., 2004). The more vectors there are, the more directions a
+table has, so that a vector meets about as many others by chance in any corpus;
+and the more tables there are, so that a pair at the least cosine is still found
+with probability ``FOUND`` and closer pairs almost surely.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,32 +22,51 @@ from viewpulse.llm.components import connected_components
 from viewpulse.llm.joins import spread_join
 from viewpulse.workspace import new_folder
 
-TABLES, DIRECTIONS, WIDTH, SEED = 40, 12, 1.8, 11
+WIDTH, SEED = 1.8, 11
+#: How surely a pair at the least cosine is found, and how many vectors at a right angle share a cell with a vector.
+FOUND, BY_CHANCE = 0.945, 1.0
 #: Members of a bucket that are compared with each other in one piece.
 BLOCK = 512
 #: Rows that one call compares, in many buckets.
 CALL_ROWS = 4096
 
 
-def bucket_keys(unit: np.ndarray) -> np.ndarray:
-    """For each row of unit vectors, one 64-bit bucket key per table."""
-    rng = np.random.default_rng(SEED)
-    directions = rng.standard_normal((unit.shape[1], TABLES * DIRECTIONS))
-    shifts = rng.uniform(0, WIDTH, TABLES * DIRECTIONS)
-    cells = np.floor((unit @ directions + shifts) / WIDTH).astype(np.int64)
-    odd = rng.integers(0, 2**62, TABLES * DIRECTIONS, dtype=np.int64) * 2 + 1
-    mixed = (cells * odd).reshape(-1, TABLES, DIRECTIONS).sum(2)
-    return mixed ^ rng.integers(-2**63, 2**63 - 1, TABLES, dtype=np.int64)
+def agreement(cosine: float) -> float:
+    """The chance that two unit vectors fall into the same cell of one direction."""
+    cells = WIDTH / math.sqrt(max(2 - 2 * cosine, 1e-12))
+    return math.erf(cells / math.sqrt(2)) - math.sqrt(2 / math.pi) / cells * -math.expm1(-cells * cells / 2)
+
 
+def table_shape(vectors: int, least: float) -> tuple[int, int]:
+    """How many tables, and how many directions in each, suit so many vectors."""
+    directions = max(4, math.ceil(math.log(max(vectors, 2) / BY_CHANCE) / -math.log(agreement(0))))
+    return math.ceil(math.log(1 - FOUND) / math.log1p(-agreement(least) ** directions)), directions
 
-def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for _, same in rows.groupby(rows["vector"].str.len()):
-            x = np.stack(same["vector"].to_numpy()).astype(np.float64)
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            yield pd.DataFrame({"id": same["id"], "copies": same["copies"], "unit": list(x),
-                                "keys": list(bucket_keys(x))})
+
+def bucket_keys(unit: np.ndarray, tables: int, directions: int) -> np.ndarray:
+    """For each row of unit vectors, one 64-bit bucket key per table."""
+    rng = np.random.default_rng(SEED)
+    n = tables * directions
+    axes = rng.standard_normal((unit.shape[1], n))
+    shifts = rng.uniform(0, WIDTH, n)
+    cells = np.floor((unit @ axes + shifts) / WIDTH).astype(np.int64)
+    odd = rng.integers(0, 2**62, n, dtype=np.int64) * 2 + 1
+    mixed = (cells * odd).reshape(-1, tables, directions).sum(2)
+    return mixed ^ rng.integers(-2**63, 2**63 - 1, tables, dtype=np.int64)
+
+
+def _hashed(tables: int, directions: int):
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lo in range(0, len(batch), CALL_ROWS):
+                rows = batch.iloc[lo:lo + CALL_ROWS]
+                for _, same in rows.groupby(rows["vector"].str.len()):
+                    x = np.stack(same["vector"].to_numpy()).astype(np.float64)
+                    x /= np.abs(x).max(axis=1, keepdims=True)
+                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    yield pd.DataFrame({"id": same["id"], "copies": same["copies"], "unit": list(x),
+                                        "keys": list(bucket_keys(x, tables, directions))})
+    return hashed
 
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -111,7 +132,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                           F.when(F.coalesce(usable, F.lit(False)), v).alias("vector"))
     distinct = rows.where("vector IS NOT NULL").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     path = new_folder(spark, "vectors")
-    distinct.mapInPandas(_hashed, "id long, copies long, unit array<double>, keys array<long>").write.parquet(path)
+    distinct.mapInPandas(_hashed(*table_shape(rows.count(), least)), "id long, copies long, unit array<double>, keys array<long>").write.parquet(path)
     hashed = spark.read.parquet(path)
 
     members = hashed.select("id", F.posexplode("keys").alias("table", "key"))
