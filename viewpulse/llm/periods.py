@@ -182,23 +182,23 @@ def periodic_runs(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> t
     return start[order], end[order], period[order]
 
 
-def chunks(texts: list[list[bytes]]) -> Iterator[tuple[int, int]]:
-    """Stretches of texts with about ``CHUNK_BYTES`` in words of average length."""
+def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Stretches of texts with up to ``CHUNK_BYTES``, or one text."""
     lo = size = 0
-    for i, words in enumerate(texts):
-        if size and size + len(words) > CHUNK_BYTES // 6:
+    for i, text in enumerate(texts):
+        if size and size + len(text) > CHUNK_BYTES:
             yield lo, i
             lo, size = i, 0
-        size += len(words)
+        size += len(text)
     if lo < len(texts):
         yield lo, len(texts)
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [t.encode("utf-8", "replace").split() if t else [] for t in batch["text"]]
+        texts = [t.encode("utf-8", "replace") if t else b"" for t in batch["text"]]
         for lo, hi in chunks(texts):
-            some = texts[lo:hi]
+            some = [t.split() for t in texts[lo:hi]]
             sizes = np.array([len(w) for w in some])
             begins = np.cumsum(np.append(0, sizes[:-1])) + np.arange(1, len(some) + 1)
             numbers, names = pd.factorize(np.array([w for words in some for w in words], object))

@@ -22,9 +22,10 @@ def even_sample(rows: DataFrame, size: int, group: str, *keys: str, seed: int =
     """About ``size`` rows and no more, to which each value of ``group`` gives as many as the others, if it has them.
 
     Rows are thinned where they are read, by the number of rows that their group has.
+    Only the ``size`` largest groups take part, as there is no row for any more.
     """
     place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1 << 40))
-    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).orderBy(F.desc("_rows"), group).limit(size)
     quota = size / max(counts.count(), 1)
-    return (rows.join(counts, group).where(place < F.lit(quota) / F.col("_rows") * (1 << 40))
+    return (rows.join(F.broadcast(counts), group).where(place < F.lit(quota) / F.col("_rows") * (1 << 40))
             .orderBy(place, *keys).limit(size).drop("_rows"))
