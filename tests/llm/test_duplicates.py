@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from viewpulse.llm import neighbours, passages, simhash
+from viewpulse.llm.automata import SuffixAutomaton
 from viewpulse.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,7 +103,23 @@ def naive_cut(texts):
     return out
 
 
-def test_passages_match_looking_up_every_run(spark):
+def test_automaton_matches_searching_each_text():
+    rng = random.Random(8)
+    for letters in ("a", "ab", "abcd"):
+        known, texts = SuffixAutomaton(), []
+        for _ in range(40):
+            text = "".join(rng.choices(letters, k=rng.randrange(12)))
+            want = [max(n for n in range(i + 1) if any(text[i - n:i] in t for t in ["", *texts])) for i in range(1, len(text) + 1)]
+            assert known.matches(text) == want
+            assert all(text[a:b] in "|".join(texts) and b - a >= 3 for a, b in known.spans(text, 3))
+            assert {i for a, b in known.spans(text, 3) for i in range(a, b)} == {
+                i for end, n in enumerate(want, 1) if n >= 3 for i in range(end - n, end)}
+            known.add(text)
+            texts.append(text)
+
+
+@pytest.mark.parametrize("shard_words", [60, 1500, passages.SHARD_WORDS])
+def test_passages_match_looking_up_every_run(spark, shard_words):
     rng = random.Random(5)
     word = lambda: rng.choice("abcdefg") * rng.randrange(1, 4) + rng.choice(["", "é", "!", "\u00a0x"])
     shared = [[word() for _ in range(n)] for n in (49, 50, 51, 120, 400)]
@@ -115,7 +132,7 @@ def test_passages_match_looking_up_every_run(spark):
             parts += [word() for _ in range(rng.randrange(40))] + rng.choice([source, source[cut:], source[:cut]])
         texts[i] = rng.choice([" ", "\n", " \t "]).join(parts)
     docs = spark.createDataFrame([(i, t, "x", 7) for i, t in texts.items()], "doc_id long, text string, at string, n_words int")
-    got = passages.drop_repeated_passages(docs)
+    got = passages.drop_repeated_passages(docs, shard_words=shard_words)
     assert got.columns == ["doc_id", "text", "at", "n_words", "n_removed"]
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], " ".join(WORDS.findall(r["text"] or ""))) for r in got.collect()} == naive_cut(texts)
     assert got.where("doc_id = 0 AND text IS NULL AND at = 'x'").count() == 1

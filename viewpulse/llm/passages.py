@@ -1,18 +1,20 @@
 """Removing passages that an earlier document already holds.
 
 A word goes if a run of ``WINDOW`` words around it also occurs in a document with
-a smaller id. Hashing every such run would shuffle several times the corpus, so
-runs are first grouped by their anchor: of the ten-word grams in a run, the one
-with the smallest hash (winnowing, Schleimer et al., 2003). Equal runs have equal
-anchors, neighbouring runs mostly share one, and an anchor that only one document
-has settles all its runs. What remains is decided in two steps: a stretch of runs
-whose whole text an earlier document repeats goes at once, and only the first
-copy of each different stretch is compared run by run.
+a smaller id. Suffix automata find such runs, but one automaton cannot hold the
+corpus, so it is sharded: of the ten-word grams in a run, the one with the smallest
+hash is its anchor (winnowing, Schleimer et al., 2003). Equal runs have equal
+anchors and neighbouring runs mostly share one, so each stretch of text needs only
+the automaton of its anchor's shard. An anchor that only one document has settles
+all its runs. A stretch whose whole text an earlier document repeats goes at once,
+and only the first copy of each different stretch passes through an automaton.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -20,10 +22,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.llm.automata import SuffixAutomaton
 from viewpulse.llm.joins import spread_join
-from viewpulse.workspace import new_folder
+from viewpulse.workspace import stored
 
 WINDOW, GRAM = 50, 10
+#: Words that an automaton holds on average.
+SHARD_WORDS = 50_000
 #: Text bytes that are hashed at a time; a longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -104,17 +109,50 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "runs": runs.astype(np.int32)})
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of each listed stretch."""
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["shard", "id", "at", "text"]).astype({"shard": "Int64"})
+
+    for batch in batches:
+        rows, size = [], 0
+        for doc, text, stretches in zip(batch["id"], batch["packed"], batch["s"]):
+            words = zstandard.decompress(text).split()
+            for s in stretches:
+                rows.append((s["shard"], doc, s["at"], b" ".join(words[s["at"]:s["at"] + s["runs"] + WINDOW - 1])))
+                size += len(rows[-1][-1])
+                if size > CHUNK_BYTES:
+                    yield table(rows)
+                    rows, size = [], 0
+        yield table(rows)
+
+
+def _known_earlier(shard: pd.DataFrame) -> pd.DataFrame:
+    """The spans in a shard's stretches that stretches with smaller ids hold."""
+    known, found = SuffixAutomaton(), []
+    shard = shard.sort_values("id")
+    for doc, stretches in groupby(zip(shard["id"], shard["at"], shard["text"]), itemgetter(0)):
+        new = []
+        for _, at, text in stretches:
+            words = text.split()
+            spans = list(known.spans(words, WINDOW))
+            found += [(doc, at + begin, at + end) for begin, end in spans]
+            if spans != [(0, len(words))]:
+                new.append(words)
+        for words in new:
+            known.add(words)
+    return pd.DataFrame(found, columns=["id", "at", "until"])
+
+
 def _each_run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The hash and place of every run in the listed stretches."""
+    """The hash and place of every run in the given stretches."""
     for batch in batches:
-        for rows, h in chunks(batch, list(map(zstandard.decompress, batch["packed"]))):
-            number = np.concatenate(rows["runs"].to_numpy()).astype(np.int64)
-            listed = rows["at"].str.len().to_numpy()
-            begin = np.repeat(np.concatenate(rows["at"].to_numpy()), number) + np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-            text = np.repeat(np.repeat(np.arange(len(rows)), listed), number)
-            start = begin + h.first[text]
+        for rows, h in chunks(batch, list(batch["text"])):
+            text = np.repeat(np.arange(len(rows)), np.diff(h.first))
+            start = np.flatnonzero(text[:1 - WINDOW] == text[WINDOW - 1:])
+            text = text[start]
             yield pd.DataFrame({"run": h.runs(start, start + WINDOW).view(np.int64), "id": rows["id"].to_numpy()[text],
-                                "at": begin.astype(np.int32)})
+                                "at": (rows["at"].to_numpy()[text] + start - h.first[text]).astype(np.int32)})
 
 
 def cut(text: bytes, at: np.ndarray, until: np.ndarray) -> tuple[bytes, int, int]:
@@ -152,33 +190,41 @@ def packed(text_col: str) -> Column:
     return F.pandas_udf(squeeze, "binary")(F.col(text_col))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """For each document (id, text) that repeats earlier ones: the word spans ``at`` to ``until`` to remove."""
-    spark = docs.sparkSession
-
-    def kept(df: DataFrame, label: str) -> DataFrame:
-        path = new_folder(spark, label)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+def repeated_spans(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """For each document (id, text) that repeats earlier ones: the word spans ``at`` to ``until`` to remove.
 
+    Automata hold about ``shard_words`` words each. An anchor with more different
+    text than that, such as a phrase that very many documents use, would outgrow
+    its task; the runs around it are looked up by their hashes instead.
+    """
     docs = docs.where("id IS NOT NULL AND text IS NOT NULL")
-    all_stretches = kept(docs.mapInPandas(_stretches, "anchor long, content long, id long, at int, runs int"), "stretches")
-    shared = all_stretches.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("anchor")
-    stretches = kept(spread_join(all_stretches, shared, "anchor").drop("anchor"), "shared-stretches")
+    all_stretches = stored(docs.mapInPandas(_stretches, "anchor long, content long, id long, at int, runs int"), "stretches")
+    several = (F.min("id") < F.max("id")).alias("several")
+    shared = all_stretches.groupBy("anchor").agg(several).where("several").select("anchor")
+    stretches = stored(spread_join(all_stretches, shared, "anchor"), "shared-stretches")
     first = stretches.groupBy("content").agg(F.min("id").alias("first"))
-    stretches = kept(spread_join(stretches, first, "content").drop("content"), "first-stretches")
-
-    compared = (stretches.where("first = id").groupBy("id").agg(F.collect_list(F.struct("at", "runs")).alias("s"))
-                .select("id", "s.at", "s.runs"))
-    runs = kept(docs.select("id", packed("text").alias("packed")).join(compared, "id")
-                .mapInPandas(_each_run, "run long, id long, at int"), "runs")
-    earlier = runs.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("run", "first")
-    spans = (stretches.where("first < id").select("id", "at", (F.col("at") + F.col("runs") + WINDOW - 1).alias("until"))
+    stretches = stored(spread_join(stretches, first, "content").drop("content"), "first-stretches")
+
+    size = F.col("runs") + WINDOW - 1
+    copies = stretches.where("first = id")
+    anchors = copies.groupBy("anchor").agg(several, F.sum(size).alias("words")).where("several").drop("several")
+    compared = stored(spread_join(copies, anchors, "anchor"), "compared-stretches")
+    total = compared.where(F.col("words") <= shard_words).agg(F.sum(size)).first()[0] or 0
+    shard = F.when(F.col("words") <= shard_words, F.pmod(F.xxhash64("anchor"), F.lit(total // shard_words + 1)))
+    listed = compared.groupBy("id").agg(F.collect_list(F.struct("at", "runs", shard.alias("shard"))).alias("s"))
+    pieces = stored(docs.select("id", packed("text").alias("packed")).join(listed, "id")
+                    .mapInPandas(_pieces, "shard long, id long, at int, text binary"), "pieces")
+
+    known = pieces.where("shard IS NOT NULL").groupBy("shard").applyInPandas(_known_earlier, "id long, at int, until int")
+    runs = stored(pieces.where("shard IS NULL").mapInPandas(_each_run, "run long, id long, at int"), "runs")
+    earlier = runs.groupBy("run").agg(several, F.min("id").alias("first")).where("several").drop("several")
+    spans = (stretches.where("first < id").select("id", "at", (F.col("at") + size).alias("until")).union(known)
              .union(spread_join(runs, earlier, "run").where("first < id").select("id", "at", F.col("at") + WINDOW)))
     return spans.groupBy("id").agg(F.collect_list(F.struct("at", "until")).alias("s")).select("id", "s.at", "s.until")
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shard_words: int = SHARD_WORDS) -> DataFrame:
     """Cut from each text the words that lie in a run of 50 words of a document with a smaller id.
 
     Runs are judged on the texts as given, not on what is left of them. Returns
@@ -189,7 +235,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     stays null and has no words.
     """
     rest = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
-    spans = repeated_spans(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
+    spans = repeated_spans(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), shard_words)
     row = docs.select(F.col(id_col).cast("long").alias("id"), F.struct(*rest).alias("row"), packed(text_col).alias("packed"))
     whole = row.join(spans, "id", "left").drop("id")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema)
