@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from viewpulse.llm import neighbours, passages, simhash
+from viewpulse.llm import neighbours, passages, quality, simhash
 from viewpulse.llm.automata import SuffixAutomaton
 from viewpulse.llm.components import connected_components
 
@@ -137,3 +138,38 @@ def test_passages_match_looking_up_every_run(spark, shard_words):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], " ".join(WORDS.findall(r["text"] or ""))) for r in got.collect()} == naive_cut(texts)
     assert got.where("doc_id = 0 AND text IS NULL AND at = 'x'").count() == 1
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_many_variants_of_one_text_are_told_apart_by_longer_anchors(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(500)}" for _ in range(130)]
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(130)] = f"new{rng.randrange(40)}"
+        texts[i] = " ".join(words)
+    tables, stored = [], passages.stored
+    monkeypatch.setattr(passages, "stored", lambda df, name: tables.append((name, stored(df, name))) or tables[-1][1])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = passages.drop_repeated_passages(docs, shard_words=500)
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join(r.text.split())) for r in got.collect()} == naive_cut(texts)
+    rows = sum(df.count() for name, df in tables if name == "runs")
+    assert rows < 300 * 81 / 5
+
+
+def test_rows_with_one_id_are_judged_one_by_one(spark):
+    rng = random.Random(7)
+    a, b, c = (" ".join(f"{x}{rng.randrange(900)}" for _ in range(80)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, "too short"), (3, c), (None, "short"), (None, c), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", 5) for i, t in rows], "doc_id long, text string, lang string, id int")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    good = quality.keep_good(docs, labels)
+    assert good.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in good.collect()) == Counter([(1, a), (2, a), (2, b), (2, b), (3, c), (None, c)])
+    single = simhash.drop_near_duplicates(good)
+    assert single.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == Counter([(1, a), (2, b), (3, c)])
+    cut = passages.drop_repeated_passages(docs)
+    assert Counter((r.doc_id, (r.text or "").strip(), r.n_removed) for r in cut.collect()) == Counter(
+        [(1, a, 0), (2, "", 80), (2, b, 0), (2, b, 0), (3, "too short", 0), (3, c, 0), (None, "short", 0), (None, c, 0), (None, "", 0)])

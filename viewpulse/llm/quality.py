@@ -11,6 +11,7 @@ correcting for (Learn then Test, Angelopoulos et al., 2021).
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,20 +120,21 @@ def choose_cutoffs(measures: DataFrame, good: DataFrame, id_col: str, stratum: s
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          stratum_col: str = "lang") -> DataFrame:
+          stratum_col: str = "lang", carried: Mapping[str, Column] = {}) -> DataFrame:
     """Measure every text and decide whether to keep it.
 
     ``labels`` has the id and ``quality`` (1 is good) of some documents. Returns
     one row per row of ``docs``: the id, the counts of :func:`text_measures`,
     ``base_failed`` (under ten words, or over a fifth of them repeated) and
     ``kept`` (neither that nor over any cutoff of its stratum). Null and empty
-    texts fail the base rule. Without labels only the base rule rejects.
+    texts fail the base rule. Without labels only the base rule rejects. Columns
+    in ``carried`` are returned as well.
     """
     spark = docs.sparkSession
     stratum = F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum")
     path = new_folder(spark, "measures")
-    (docs.select(F.col(id_col), stratum, text_measures(F.col(text_col)).alias("m"))
-     .select(id_col, "stratum", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_capitals").write.parquet(path))
+    (docs.select(F.col(id_col), stratum, text_measures(F.col(text_col)).alias("m"), *[c.alias(name) for name, c in carried.items()])
+     .select(id_col, "stratum", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_capitals", *carried).write.parquet(path))
     measures = spark.read.parquet(path)
     cutoffs = choose_cutoffs(measures, labels.where("quality = 1"), id_col, "stratum")
     over = [F.coalesce(F.expr(f"try_divide({rule.replace(' / ', ', ')})") > F.col(f"max_{name}"), F.lit(False))
@@ -147,6 +149,12 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, unchanged; ids must be unique."""
-    rejected = judge(docs, labels, id_col, text_col, stratum_col).where("NOT kept").select(id_col)
-    return docs.join(rejected, id_col, "left_anti")
+    """The rows of ``docs`` that :func:`judge` keeps, unchanged.
+
+    Each row is judged by itself, also if its id is null or repeated.
+    """
+    content = F.xxhash64(text_col, F.col(stratum_col).cast("string"))
+    judged = judge(docs, labels, id_col, text_col, stratum_col, {"content": content})
+    rejected = judged.where("NOT kept").select(F.struct(F.col(id_col).alias("id"), "content").alias("key"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), content.alias("content")).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(rejected, "key", "left_anti").select("row.*")

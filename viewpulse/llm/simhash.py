@@ -94,8 +94,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep, of each group of near duplicates, the row with the smallest id, with all its columns.
 
-    Rows without an id are kept, as they cannot be told apart.
+    Rows with one id are told apart by their texts, and of those with one text too
+    a single one stays. Rows without an id come after all others.
     """
-    gone = (simhash_groups(docs, id_col, text_col, shingle, max_bits)
-            .where(F.col(id_col) != F.col("component_id")).select(id_col))
-    return docs.join(gone, id_col, "left_anti")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = simhash_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle, max_bits)
+    gone = groups.where("key != component_id").select("key")
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
