@@ -35,7 +35,9 @@ GRAMS = (10, 30, 42)
 #: Words that an automaton holds on average.
 SHARD_WORDS = 50_000
 #: Text bytes that are hashed at a time; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+#: Texts that are cut before they are passed on.
+CUT_ROWS = 500
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _powers: dict[tuple[int, int], np.ndarray] = {}
 
@@ -75,16 +77,17 @@ class Hashed:
         return mix((self.summed[end] - self.summed[begin]) * powers(BASES[1], -1, len(self.summed))[begin])
 
 
-def chunks(rows: pd.DataFrame, texts: list[bytes]) -> Iterator[tuple[pd.DataFrame, Hashed]]:
+def chunks(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, Hashed]]:
     """The rows a few at a time, with their texts hashed."""
-    lo = size = 0
-    for i, t in enumerate(texts):
-        if size and size + len(t) > CHUNK_BYTES:
-            yield rows.iloc[lo:i], Hashed(texts[lo:i])
-            lo, size = i, 0
-        size += len(t) + 1
-    if lo < len(texts):
-        yield rows.iloc[lo:], Hashed(texts[lo:])
+    lo, size, texts = 0, 0, []
+    for i, text in enumerate(map(_encoded, rows["text"])):
+        if size and size + len(text) > CHUNK_BYTES:
+            yield rows.iloc[lo:i], Hashed(texts)
+            lo, size, texts = i, 0, []
+        texts.append(text)
+        size += len(text) + 1
+    if texts:
+        yield rows.iloc[lo:], Hashed(texts)
 
 
 def _encoded(text: str | bytes) -> bytes:
@@ -95,7 +98,7 @@ def _stretches(gram: int):
     """Runs that follow each other and share their anchor of ``gram`` words: their place, number and text hash."""
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for rows, h in chunks(batch, [_encoded(t) for t in batch["text"]]):
+            for rows, h in chunks(batch):
                 n = len(h.begins)
                 if n < WINDOW:
                     continue
@@ -158,7 +161,7 @@ def _known_earlier(shard: pd.DataFrame) -> pd.DataFrame:
 def _each_run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The hash and place of every run in the given stretches."""
     for batch in batches:
-        for rows, h in chunks(batch, list(batch["text"])):
+        for rows, h in chunks(batch):
             text = np.repeat(np.arange(len(rows)), np.diff(h.first))
             start = np.flatnonzero(text[:1 - WINDOW] == text[WINDOW - 1:])
             text = text[start]
@@ -181,17 +184,19 @@ def cut(text: bytes, at: np.ndarray, until: np.ndarray) -> tuple[bytes, int, int
 
 def _cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts, words, removed = [], [], []
-        for packed, at, until in zip(batch["packed"], batch["at"], batch["until"]):
-            text = None if packed is None else zstandard.decompress(packed)
-            if at is None or text is None:
-                n, gone = len((text or b"").split()), 0
-            else:
-                text, n, gone = cut(text, at, until)
-            texts.append(None if text is None else text.decode())
-            words.append(n)
-            removed.append(gone)
-        yield batch.drop(columns=["packed", "at", "until"]).assign(text=texts, n_words=words, n_removed=removed)
+        for lo in range(0, len(batch), CUT_ROWS):
+            rows = batch.iloc[lo:lo + CUT_ROWS]
+            texts, words, removed = [], [], []
+            for packed, at, until in zip(rows["packed"], rows["at"], rows["until"]):
+                text = None if packed is None else zstandard.decompress(packed)
+                if at is None or text is None:
+                    n, gone = len((text or b"").split()), 0
+                else:
+                    text, n, gone = cut(text, at, until)
+                texts.append(None if text is None else text.decode())
+                words.append(n)
+                removed.append(gone)
+            yield rows.drop(columns=["packed", "at", "until"]).assign(text=texts, n_words=words, n_removed=removed)
 
 
 def packed(text_col: str) -> Column:
