@@ -167,3 +167,13 @@ def test_pairs_of_a_very_long_visit(spark):
     views = spark.range(700).selectExpr("'crawler' AS user_ip", "CAST('2026-03-02' AS TIMESTAMP) AS ts", "CAST(id AS STRING) AS item_id")
     found = visits.also_viewed_items(views, best=700)
     assert found.count() == 700 * 699 and found.where("visits != 1").count() == 0
+
+
+def test_pairs_of_long_visits_are_never_written_out(spark):
+    views = spark.range(12000).selectExpr("CONCAT('crawler', id % 4) AS user_ip", "CAST('2026-03-02' AS TIMESTAMP) AS ts",
+                                          "LPAD(CAST(FLOOR(id / 4) AS STRING), 4, '0') AS item_id")
+    found = visits.also_viewed_items(views, best=2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode(items" not in plan and "Generate explode(other_items" not in plan
+    rows = {(r.item_id, r["rank"]): (r.other_item_id, r.visits) for r in found.collect()}
+    assert len(rows) == 6000 and rows["0000", 1] == ("0001", 4) and rows["0001", 2] == ("0002", 4) and rows["2999", 2] == ("0001", 4)
