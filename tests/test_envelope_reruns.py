@@ -68,3 +68,13 @@ def test_each_record_passes_once_across_restarts(spark, tmp_path):
     passed = spark.read.parquet(f"{tmp_path}/out").orderBy("batch_id", "record_index").collect()
     assert [(r.batch_id, r.record_index, r.user_ip) for r in passed] == [
         (1, 0, "1.1.1.1"), (1, 3, "5.5.5.5"), (2, 0, "2.2.2.2"), (2, 2, "5.5.5.5"), (4, 1, "1.1.1.1")]
+
+
+def test_small_envelopes_are_spread_and_their_records_share_folders(spark):
+    batches = spark.createDataFrame([(i, [record(str(i), "1.1.1.1")]) for i in range(40)], INGEST_BATCH)
+    out = new_folder(spark, "many")
+    ingest.filter_envelopes(spark, batches, spark.createDataFrame([], BLOCKLIST_PUT), out)
+    assert len(folders(out, "archive")) == 40
+    assert [d for d in os.listdir(f"{out.removeprefix('file:')}/records") if "=" in d] == ["envelopes=0"]
+    tasks = {name.split("-")[1] for d in folders(out, "archive") for name in os.listdir(f"{out.removeprefix('file:')}/archive/{d}") if name.startswith("part-")}
+    assert len(tasks) > 1
