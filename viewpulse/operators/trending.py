@@ -207,14 +207,16 @@ def alerts_with_followup(by_client: DataFrame, threshold: int = ALERT_THRESHOLD,
 
     Takes :func:`minutes_by_client`. ``due`` restricts the alerts by their minute
     ``m``. Each row is handed to the alerts it may follow, so nothing is joined by
-    a range of times.
+    a range of times. An address counts for an alert in the first minute after it
+    that has the address, so the handed-out rows are added up where they are made.
     """
     due = F.lit(True) if due is None else due
     alerts = by_client.where(due).groupBy("item_id", "m").agg(F.sum("n").alias("views")).where(F.col("views") > threshold)
     before = F.explode(F.sequence(F.col("m") - minutes, F.col("m") - 1))
-    followed = (by_client.select("item_id", before.alias("m"), "user_ip", "n").where(due)
-                .groupBy("item_id", "m", "user_ip").agg(F.sum("n").alias("n"))
-                .groupBy("item_id", "m").agg(F.sum("n").alias("n"), F.count("user_ip").alias("clients")))
+    last = F.lag("m").over(Window.partitionBy("item_id", "user_ip").orderBy("m"))
+    first = F.col("user_ip").isNotNull() & (F.col("last").isNull() | (F.col("last") <= F.col("m")))
+    followed = (by_client.withColumn("last", last).select("item_id", before.alias("m"), "user_ip", "last", "n").where(due)
+                .groupBy("item_id", "m").agg(F.sum("n").alias("n"), F.count_if(first).alias("clients")))
     return (alerts.join(followed, ["item_id", "m"], "left")
             .select("item_id", F.timestamp_seconds(F.col("m") * 60).alias("minute"), "views",
                     F.coalesce("n", F.lit(0)).alias("followup_views"), F.coalesce("clients", F.lit(0)).alias("followup_clients")))
