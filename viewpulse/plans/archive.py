@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import epoch_second
-from viewpulse.sinks.archive import view_json, write_jsonl_folders
+from viewpulse.sinks.archive import COMPACT, view_json, write_jsonl_folders
 from viewpulse.sources import archive, catalog
 from viewpulse.sources.tables import load_table, view_events
 from viewpulse.workspace import new_folder
 
 ARRIVAL_FOLDER = "arrival_hour"
-FILES_PER_HOUR = 8
 
 
 def write_view_archive(views: DataFrame, path: str) -> None:
@@ -25,13 +24,13 @@ def write_view_archive(views: DataFrame, path: str) -> None:
     hours = F.floor(epoch_second("arrival_ts") / 3600)
     arrival_hour = F.concat_ws("-", F.date_from_unix_date(F.floor(hours / 24).cast("int")).cast("string"),
                                F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0"))
-    # A few tasks share each hour, so that an hour has few files however many tasks read the views.
-    views = views.repartition(F.floor(hours), F.pmod(F.xxhash64("user_ip", "item_id"), F.lit(FILES_PER_HOUR)))
+    # Ranges of arrival keep an hour's views in few files and still deal a crowded hour to several tasks.
+    views = views.repartitionByRange("arrival_ts", F.xxhash64("user_ip", "item_id"))
     lines = views.select(
         view_json(("device_id", "device_type", "item_id", "ts", "user_ip", "arrival_ts"))
         .alias("line"),
         arrival_hour.alias(ARRIVAL_FOLDER))
-    write_jsonl_folders(lines, "line", ARRIVAL_FOLDER, path)
+    write_jsonl_folders(lines, "line", ARRIVAL_FOLDER, path, **COMPACT)
 
 
 def read_full_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -58,8 +57,8 @@ def outbound_records(views: DataFrame, key: str = "user_ip") -> DataFrame:
 
 
 def publish_records(records: DataFrame, path: str) -> None:
-    """Append the records as JSON lines where a file stream source reads them."""
-    records.write.mode("append").json(path)
+    """Append the records as compressed JSON lines where a file stream source reads them."""
+    records.write.mode("append").options(**COMPACT).json(path)
 
 
 def encode_outbound_records(spark: SparkSession, data_dir: str) -> DataFrame:
