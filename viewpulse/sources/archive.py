@@ -18,6 +18,10 @@ from viewpulse.schemas import VIEW_EVENT_TEXT, VIEW_FIELDS, VIEW_TEXT
 
 ARCHIVE_VIEW_NAME = "views_view"
 
+_PLAIN_TEXT = r'"[ !#-\[\]-~]*+"'
+#: One object of a few plain ASCII texts, as most lines are: nothing else about it needs checking.
+PLAIN_LINE = rf"^\{{{_PLAIN_TEXT}:{_PLAIN_TEXT}(?:,{_PLAIN_TEXT}:{_PLAIN_TEXT}){{0,15}}+\}}\z"
+
 
 def archive_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """Every line of every file under ``prefix``, with the file's path."""
@@ -32,12 +36,13 @@ def parse_view_lines(lines: DataFrame, line: str = "line", with_arrival: bool =
     text = F.col(line)
     kept = lines.where(F.length(F.regexp_replace(text, r"\s", "")) > 0)
     kinds = ", ".join(f"{f.name} VARIANT" for f in schema.fields)
-    whole = is_json_object(text)
+    simple = text.rlike(PLAIN_LINE)
+    whole = simple | is_json_object(text)
     parsed = kept.select(*keep, F.when(whole, F.from_json(text, schema)).alias("o"),
-                         F.when(whole, F.from_json(text, kinds)).alias("kinds"))
+                         F.when(~simple & whole, F.from_json(text, kinds)).alias("kinds"), simple.alias("simple"))
     cols: list[Column] = []
     for name in VIEW_FIELDS + (("arrival_ts",) if with_arrival else ()):
-        plain = F.schema_of_variant(F.col(f"kinds.{name}")).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL)")
+        plain = F.col("simple") | F.schema_of_variant(F.col(f"kinds.{name}")).rlike("^(STRING|BIGINT|DOUBLE|DECIMAL)")
         c = F.when(plain, F.col(f"o.{name}"))
         cols.append((parse_instant(c) if name in ("ts", "arrival_ts") else c).alias(name))
     return parsed.select(*keep, *cols)
