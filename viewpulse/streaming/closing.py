@@ -107,7 +107,8 @@ def closed_trailing_counts(batch: DataFrame, epoch: int, root: str, late_after:
     sec = epoch_second("ts")
     kept = batch.where(on_time(late_after) & (sec >= before))
     waiting = carried.taken("views", batch.schema).where(sec >= before)
-    views = carried.handed_on("views", kept.where(F.col("item_id").isNotNull()).unionByName(waiting))
+    views = kept.where(F.col("item_id").isNotNull()).unionByName(waiting)
+    carried.handed_on("views", views.where(sec >= now))
     fresh = per_second_counts(views).select("item_id", "sec", "n")
     earlier = carried.taken("seconds", fresh.schema).where((F.col("sec") >= before - window) & (F.col("sec") < before))
     seconds = carried.handed_on("seconds", fresh.unionByName(earlier))
