@@ -35,6 +35,16 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def items_by_address(views: DataFrame) -> DataFrame:
+    """The different items of each address, gathered by address.
+
+    Hashes made from a part of an address's items take far more room in a shuffle
+    than the items themselves, so the items are gathered before they are hashed.
+    """
+    return (views.where(F.col("user_ip").isNotNull() & F.col("item_id").isNotNull()).select("user_ip", "item_id").distinct()
+            .repartition("user_ip"))
+
+
 def bot_rings(views: DataFrame, min_items: int = MIN_ITEMS, min_shared: float = MIN_SHARED) -> DataFrame:
     """Addresses that view nearly the same items, grouped into rings of two or more.
 
@@ -46,7 +56,7 @@ def bot_rings(views: DataFrame, min_items: int = MIN_ITEMS, min_shared: float =
     equal items are compared once. Returns the address, its ring's least address
     and the ring's size.
     """
-    items = views.where(F.col("user_ip").isNotNull() & F.col("item_id").isNotNull()).select("user_ip", "item_id").distinct()
+    items = items_by_address(views)
     least = [F.min(F.xxhash64(F.lit(i), "item_id")).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
     digest = [F.sum(F.xxhash64(F.lit(s), "item_id").cast("decimal(38,0)")).alias(f"d{s}") for s in ("a", "b")]
     sets = items.groupBy("user_ip").agg(F.count(F.lit(1)).alias("n"), *digest, *least).where(F.col("n") >= min_items)
