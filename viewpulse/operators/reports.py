@@ -59,7 +59,8 @@ def arrival_delay_profile(views: DataFrame, late_after: int = LATE_AFTER_SECONDS
 def duplicate_view_rows(views: DataFrame) -> DataFrame:
     """Rows identical in every column that occur more than once, with their copies."""
     cols = views.columns
-    return (views.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Most rows have no copy, so counting before the shuffle would only fill memory.
+    return (views.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
