@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from viewpulse.operators import reports, rings, trending
+from viewpulse.operators import behaviour, reports, rings, trending
 from viewpulse.plans import archive
 from viewpulse.schemas import VIEW_EVENT
 from viewpulse.sources.archive import parse_view_lines
@@ -72,3 +72,9 @@ def test_items_are_gathered_before_they_are_hashed(spark, views):
 def test_rows_are_counted_after_the_shuffle(spark, views):
     plan = reports.duplicate_view_rows(views)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "HashAggregate" not in plan.split("Exchange", 1)[1]
+
+
+def test_sketches_are_made_after_the_shuffle(spark, views):
+    features = behaviour.address_features(views)
+    assert "partial_approx_count_distinct" not in features._jdf.queryExecution().executedPlan().toString()
+    assert {(r.views, r.device_count, round(r.item_spread * r.views)) for r in features.collect()} == {(15, 15.0, 3), (14, 14.0, 3)}

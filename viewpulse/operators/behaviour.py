@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions import epoch_second
@@ -25,6 +25,23 @@ FEATURES = ("log_views", "log_span", "log_rate", "log_peak", "log_burst", "item_
             "device_count", "share_ios", "share_android", "share_other", "null_item_share")
 
 
+def _distinct_items_and_devices(views: DataFrame) -> DataFrame:
+    """Estimated numbers of different items and devices per address that has any.
+
+    An address's sketches take far more room than most addresses' items. So the
+    different values are gathered by address first, and a window makes the sketches
+    of one address at a time, where an aggregate would hold those of all.
+    """
+    devices = F.when(F.col("device_id") != "NULL", F.col("device_id")).alias("device_id")
+    known = views.where(F.col("user_ip").isNotNull())
+    values = (known.where(F.col("item_id").isNotNull()).select("user_ip", "item_id").distinct()
+              .unionByName(known.select("user_ip", devices).where(F.col("device_id").isNotNull()).distinct(), allowMissingColumns=True))
+    address = Window.partitionBy("user_ip")
+    return (values.select("user_ip", F.approx_count_distinct("item_id", 0.02).over(address).alias("items"),
+                          F.approx_count_distinct("device_id", 0.02).over(address).alias("device_count"))
+            .groupBy("user_ip").agg(F.max("items").alias("items"), F.max("device_count").alias("device_count")))
+
+
 def address_features(views: DataFrame) -> DataFrame:
     """One row per non-null address with traffic features.
 
@@ -45,13 +62,10 @@ def address_features(views: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("views"),
                 F.count("item_id").alias("item_views"),
                 (F.max(sec) - F.min(sec)).alias("span"),
-                F.approx_count_distinct("item_id", 0.02).alias("items"),
-                F.approx_count_distinct(F.when(F.col("device_id") != "NULL", F.col("device_id")),
-                                        0.02).alias("device_count"),
                 F.count_if(dt == "mobile:ios").alias("ios"),
                 F.count_if(dt == "mobile:android").alias("android")))
     span = F.greatest(F.coalesce(F.col("span"), F.lit(0)), F.lit(1)).cast("double")
-    agg = agg.join(per_second, "user_ip", "left")
+    agg = agg.join(per_second, "user_ip", "left").join(_distinct_items_and_devices(views), "user_ip", "left")
     return agg.select(
         "user_ip", "views",
         F.log1p(F.coalesce(F.col("peak"), F.lit(0))).alias("log_peak"),
@@ -59,8 +73,8 @@ def address_features(views: DataFrame) -> DataFrame:
         F.log1p("views").alias("log_views"),
         F.log1p(F.coalesce(F.col("span"), F.lit(0))).alias("log_span"),
         F.log1p(F.col("item_views") / span).alias("log_rate"),
-        (F.col("items") / F.col("views")).alias("item_spread"),
-        F.col("device_count").cast("double").alias("device_count"),
+        (F.coalesce("items", F.lit(0)) / F.col("views")).alias("item_spread"),
+        F.coalesce("device_count", F.lit(0)).cast("double").alias("device_count"),
         (F.col("ios") / F.col("views")).alias("share_ios"),
         (F.col("android") / F.col("views")).alias("share_android"),
         ((F.col("views") - F.col("ios") - F.col("android")) / F.col("views")).alias("share_other"),
