@@ -74,6 +74,12 @@ def test_rows_are_counted_after_the_shuffle(spark, views):
     assert "Exchange" in plan and "HashAggregate" not in plan.split("Exchange", 1)[1]
 
 
+def test_settled_views_are_counted_without_a_join(spark, views):
+    settled = closing.closed_trailing_counts(views, 0, new_folder(spark, "carried"), late_after=5, window=60)
+    assert "Join" not in settled._jdf.queryExecution().optimizedPlan().toString()
+    assert {int(r.device_id): r.items_count for r in settled.collect()} == {i: min(i // 3, 20) + 1 for i in range(94)}
+
+
 def test_sketches_are_made_after_the_shuffle(spark, views):
     features = behaviour.address_features(views)
     assert "partial_approx_count_distinct" not in features._jdf.queryExecution().executedPlan().toString()

@@ -38,7 +38,12 @@ def per_second_counts(views: DataFrame, item: str = "item_id", ts: str = "ts") -
 def trailing_counts_by_second(per_second: DataFrame, item: str = "item_id",
                               window: int = WINDOW_SECONDS,
                               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds ``items_count``: the sum of ``n`` over the item's seconds in ``[sec - window, sec]``."""
+    """Adds ``items_count``: the sum of ``n`` over the item's seconds in ``[sec - window, sec]``.
+
+    A second may have several rows, which share its count. The sum is what has come
+    up to ``sec`` less what had come before the window, so no row is added up twice
+    however many a window holds.
+    """
     if bucket_seconds < window:
         raise ValueError("bucket_seconds must be at least the window length")
     bucket = F.floor(F.col("sec") / F.lit(bucket_seconds)).cast("long")
@@ -48,9 +53,10 @@ def trailing_counts_by_second(per_second: DataFrame, item: str = "item_id",
                     F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     spread = per_second.select("*", F.explode(copies).alias("halo")).withColumn(
         "bucket", bucket + F.col("halo"))
-    frame = (Window.partitionBy(item, "bucket").orderBy("sec")
-             .rangeBetween(-window, Window.currentRow))
-    return (spread.withColumn("items_count", F.sum("n").over(frame).cast("long"))
+    timeline = Window.partitionBy(item, "bucket").orderBy("sec")
+    so_far = F.sum("n").over(timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    outside = F.sum("n").over(timeline.rangeBetween(Window.unboundedPreceding, -window - 1))
+    return (spread.withColumn("items_count", (so_far - F.coalesce(outside, F.lit(0))).cast("long"))
             .where(F.col("halo") == 0)
             .drop("halo", "bucket"))
 

@@ -23,6 +23,8 @@ from viewpulse.operators.trending import alerts_with_followup, minutes_by_client
 MICROS = 1_000_000
 #: Before any time a view can have, in microseconds.
 NEVER = -(1 << 60)
+#: Views are counted in stretches of so many windows; the last window of each is also read by the next.
+STRETCH_WINDOWS = 10
 
 
 def on_time(late_after: int) -> Column:
@@ -100,7 +102,9 @@ def closed_trailing_counts(batch: DataFrame, epoch: int, root: str, late_after:
 
     A view's count is settled once its second is closed. Carried over are the views
     still waiting and the counts per second of the last ``window`` closed seconds.
-    Views without an item count 0 and are settled at once.
+    Views are counted where they lie, in short stretches of their item's timeline, so
+    that they are shuffled once and nothing is joined back to them. Views without an
+    item count 0 and are settled at once.
     """
     carried = Carried(batch, root, epoch)
     before, now = (t // MICROS for t in carried.closed(batch, late_after))
@@ -109,10 +113,11 @@ def closed_trailing_counts(batch: DataFrame, epoch: int, root: str, late_after:
     waiting = carried.taken("views", batch.schema).where(sec >= before)
     views = kept.where(F.col("item_id").isNotNull()).unionByName(waiting)
     carried.handed_on("views", views.where(sec >= now))
-    fresh = per_second_counts(views).select("item_id", "sec", "n")
-    earlier = carried.taken("seconds", fresh.schema).where((F.col("sec") >= before - window) & (F.col("sec") < before))
-    seconds = carried.handed_on("seconds", fresh.unionByName(earlier))
-    counts = trailing_counts_by_second(seconds, window=window).select("item_id", "sec", "items_count")
-    settled = views.withColumn("sec", sec).where(F.col("sec") < now).join(counts, ["item_id", "sec"])
+    latest = per_second_counts(views.where((sec >= now - window) & (sec < now))).select("item_id", "sec", "n")
+    earlier = carried.taken("seconds", latest.schema).where((F.col("sec") >= before - window) & (F.col("sec") < before))
+    carried.handed_on("seconds", latest.unionByName(earlier.where(F.col("sec") >= now - window)))
+    closing = views.where(sec < now).select("*", sec.alias("sec"), F.lit(1).cast("long").alias("n"))
+    counted = trailing_counts_by_second(closing.unionByName(earlier, allowMissingColumns=True), window=window,
+                                        bucket_seconds=STRETCH_WINDOWS * window)
     no_item = kept.where(F.col("item_id").isNull()).withColumn("items_count", F.lit(0).cast("long"))
-    return settled.select(*batch.columns, "items_count").unionByName(no_item)
+    return counted.where(F.col("sec") >= before).select(*batch.columns, "items_count").unionByName(no_item)
