@@ -80,6 +80,14 @@ def test_settled_views_are_counted_without_a_join(spark, views):
     assert {int(r.device_id): r.items_count for r in settled.collect()} == {i: min(i // 3, 20) + 1 for i in range(94)}
 
 
+def test_counts_are_written_before_they_are_sorted(spark, views):
+    source, out, checkpoint = (new_folder(spark, x) for x in ("in", "out", "checkpoint"))
+    views.write.parquet(source)
+    jobs.run_to_end(jobs.ordered_item_counts(sources.view_stream(spark, source), out, checkpoint))
+    counted, ordered = (spark.read.parquet(x).collect() for x in (f"{checkpoint}/carried/counted/epoch=0", f"{out}/epoch=0"))
+    assert sorted(counted) == sorted(ordered) and len(ordered) == 94
+
+
 def test_sketches_are_made_after_the_shuffle(spark, views):
     features = behaviour.address_features(views)
     assert "partial_approx_count_distinct" not in features._jdf.queryExecution().executedPlan().toString()

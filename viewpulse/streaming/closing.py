@@ -46,7 +46,7 @@ class Carried:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/epoch={self.epoch - 1}")
 
     def handed_on(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table for the next micro-batch and read it back."""
+        """Write a table for the rest of this micro-batch and for the next one, and read it back."""
         path = f"{self.root}/{name}/epoch={self.epoch}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
